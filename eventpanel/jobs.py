@@ -36,7 +36,7 @@ class Study:
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return episodes.build_episodes(self.raw("conflict_years"))
+        return self.keep(episodes.build_episodes(self.raw("conflict_years")), "episodes")
 
     @cached_property
     def indices(self) -> DataFrame:
@@ -117,8 +117,7 @@ def _study(spark: SparkSession, data_dir: str, job: str) -> Study:
 
 def build_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the episodes table: precisely dated conflict-episode onsets."""
-    s = _study(spark, data_dir, "build_episodes")
-    return materialize(spark, s.episodes, f"{s.run_dir}/episodes")
+    return _study(spark, data_dir, "build_episodes").episodes
 
 
 def resolve_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
