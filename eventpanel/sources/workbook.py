@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 SERIAL_DAY_ZERO = "1899-12-30"
 SOURCE_FILE = "source_file"
 
+# The decoder runs in Python workers; ship this module's code with the task
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _column_index(letters: str) -> int:
     index = 0
