@@ -100,7 +100,7 @@ class Study:
 
     @cached_property
     def index_returns(self) -> DataFrame:
-        return returns.index_daily_returns(self.indices)
+        return self.keep(returns.index_daily_returns(self.indices), "index_returns")
 
     @cached_property
     def event_windows(self) -> DataFrame:

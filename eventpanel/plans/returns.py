@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 
 def _single_price_days(df: DataFrame, keys: list[str], price: str) -> DataFrame:
-    """One row per series-day with exactly one distinct non-null price."""
+    """One row per series-day with exactly one distinct non-null price.
+
+    "Exactly one distinct value" is tested as least == greatest, a plain
+    aggregate combined on the map side (a distinct count would add a shuffle).
+    """
     return (
         df.where(F.col(price).isNotNull())
         .groupBy(*keys, "trading_date")
-        .agg(F.count_distinct(price).alias("__prices"), F.max(price).alias("price"))
-        .where(F.col("__prices") == 1)
-        .drop("__prices")
+        .agg(F.min(price).alias("__least"), F.max(price).alias("price"))
+        .where(F.col("__least") == F.col("price"))
+        .drop("__least")
     )
 
 
