@@ -483,6 +483,12 @@ def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.car_by_news_spike(cars, news.unofficial_onsets(s.coverage))
 
 
+def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
+    s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=True)
+    return returns.car_significance(returns.cumulative_abnormal_returns(s.abnormal), s.episodes)
+
+
 def market_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index returns on the trading days episodes land."""
     s = _study(spark, data_dir, "market_event_returns", reuse=True)

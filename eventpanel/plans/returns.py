@@ -290,3 +290,42 @@ def sampled_company_days(panel: DataFrame, fraction: float = 0.1, seed: int = 7)
         .where(F.col("__rank") <= F.ceil(F.col("__size") * F.lit(fraction)))
         .select(*cols)
     )
+
+
+CAR_WINDOWS = (("m1_p1", "car_m1_p1"), ("0_p5", "car_0_p5"), ("m10_p10", "car_m10_p10"))
+
+
+def car_significance(cars: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Cross-sectional test of cumulative abnormal returns per window and conflict type.
+
+    Each company-event CAR is classed by its episode's type (international,
+    internal, unknown) and also counted in ``all``.  Per window and class:
+    ``pairs`` with a CAR, mean, sample deviation and the t statistic
+    mean / (sd / sqrt(pairs)), null below two pairs or with zero deviation.
+    """
+    kinds = episodes.groupBy("conflict_episode_id", "zero_episode").agg(
+        F.max("type_start_international").alias("__intl")
+    )
+    kind = (
+        F.when(F.col("__intl") == 1, F.lit("international"))
+        .when(F.col("__intl") == 0, F.lit("internal"))
+        .otherwise(F.lit("unknown"))
+    )
+    stacked = ", ".join(f"'{label}', {col}" for label, col in CAR_WINDOWS)
+    long = (
+        cars.join(kinds, ["conflict_episode_id", "zero_episode"], "left")
+        .withColumn("__kind", kind)
+        .selectExpr("__kind", f"stack({len(CAR_WINDOWS)}, {stacked}) AS (car_window, car)")
+        .where(F.col("car").isNotNull())
+        .select("car_window", F.explode(F.array(F.lit("all"), F.col("__kind"))).alias("conflict_type"), "car")
+    )
+    stats = long.groupBy("car_window", "conflict_type").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("car").alias("mean_car"),
+        F.stddev_samp("car").alias("sd_car"),
+    )
+    t_stat = F.when(
+        (F.col("pairs") >= 2) & (F.col("sd_car") > 0),
+        F.col("mean_car") / (F.col("sd_car") / F.sqrt(F.col("pairs").cast("double"))),
+    )
+    return stats.withColumn("t_stat", t_stat)
