@@ -9,6 +9,7 @@ job and read back, which cuts lineage and avoids recomputing the feeds.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,24 +23,25 @@ from eventpanel.sources.tables import check_schema, new_run_dir, read_table
 class Study:
     """Lazily derived study tables of one job run over one input folder.
 
-    With ``reuse`` set (jobs that read an intermediate in several stages),
-    each intermediate is written once under the run folder and read back;
-    otherwise intermediates stay part of one logical plan, so a job that
-    reads the panel once never writes it.
+    ``reuse`` names the intermediates that the job reads in several stages;
+    each of those is written once under the run folder and read back, so the
+    raw feeds behind it are scanned once.  Every other intermediate stays
+    part of one logical plan, so a job that reads the panel once never
+    writes it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str, reuse: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, job: str, reuse: Iterable[str] = ()):
         self.spark = spark
         self.data_dir = data_dir
-        self.reuse = reuse
+        self.reuse = frozenset(reuse)
         self.run_dir = new_run_dir(spark, job)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate read by several stages once and read it back (when reusing)."""
-        if not self.reuse:
+        """Write an intermediate named in ``reuse`` once and read it back."""
+        if name not in self.reuse:
             return df
         return materialize(self.spark, df, f"{self.run_dir}/{name}")
 
@@ -117,7 +119,13 @@ class Study:
         return self.keep(ar, "abnormal")
 
 
-def _study(spark: SparkSession, data_dir: str, job: str, reuse: bool = False) -> Study:
+# Intermediates read twice by the abnormal-return jobs: the panel (returns,
+# event panel, windows), the aligned episodes (event panel, windows) and both
+# return series (model fits, abnormal returns).
+RETURN_INPUTS = ("panel", "aligned", "company_returns", "index_returns")
+
+
+def _study(spark: SparkSession, data_dir: str, job: str, reuse: Iterable[str] = ()) -> Study:
     return Study(spark, data_dir, job, reuse)
 
 
@@ -275,7 +283,7 @@ def market_closed_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_market_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode paired with every panel market."""
-    s = _study(spark, data_dir, "episode_market_pairs", reuse=True)
+    s = _study(spark, data_dir, "episode_market_pairs")
     return align.episode_market_pairs(
         s.episodes.select("conflict_episode_id", "zero_episode", "start_date3"), s.markets
     )
@@ -283,38 +291,38 @@ def episode_market_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode's first trading day on or after its onset in each market (3-day tolerance)."""
-    return _study(spark, data_dir, "align_episodes", reuse=True).aligned
+    return _study(spark, data_dir, "align_episodes", reuse=("panel",)).aligned
 
 
 def build_event_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the panel joined with the episodes landing on each market-day."""
-    s = _study(spark, data_dir, "build_event_panel", reuse=True)
+    s = _study(spark, data_dir, "build_event_panel", reuse=("panel",))
     return materialize(spark, s.event_panel, f"{s.run_dir}/event_panel")
 
 
 def onset_rollover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far episodes roll forward to a trading day, per market."""
-    return align.onset_rollover_stats(_study(spark, data_dir, "onset_rollover_stats", reuse=True).aligned)
+    return align.onset_rollover_stats(_study(spark, data_dir, "onset_rollover_stats", reuse=("panel",)).aligned)
 
 
 def episodes_per_market_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed onsets per market and year by type and intensity."""
-    return align.episodes_per_market_year(_study(spark, data_dir, "episodes_per_market_year", reuse=True).aligned)
+    return align.episodes_per_market_year(_study(spark, data_dir, "episodes_per_market_year", reuse=("panel",)).aligned)
 
 
 def episodes_in_home_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned onsets whose conflict location names the market."""
-    return align.episodes_in_home_market(_study(spark, data_dir, "episodes_in_home_market", reuse=True).aligned)
+    return align.episodes_in_home_market(_study(spark, data_dir, "episodes_in_home_market", reuse=("panel",)).aligned)
 
 
 def overlapping_event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of a market's event days within 30 days of one another."""
-    return align.overlapping_event_clusters(_study(spark, data_dir, "overlapping_event_clusters", reuse=True).aligned)
+    return align.overlapping_event_clusters(_study(spark, data_dir, "overlapping_event_clusters", reuse=("panel",)).aligned)
 
 
 def company_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes landing on each ticker's trading days."""
-    return align.company_event_counts(_study(spark, data_dir, "company_event_counts", reuse=True).event_panel)
+    return align.company_event_counts(_study(spark, data_dir, "company_event_counts", reuse=("panel",)).event_panel)
 
 
 # --- News -------------------------------------------------------------------
@@ -342,19 +350,19 @@ def ingest_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per episode and day over the 61 days around each onset."""
-    s = _study(spark, data_dir, "daily_article_counts", reuse=True)
+    s = _study(spark, data_dir, "daily_article_counts")
     return news.daily_article_counts(s.episodes, s.current_articles)
 
 
 def coverage_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of daily counts before and after each onset."""
-    s = _study(spark, data_dir, "coverage_baselines", reuse=True)
+    s = _study(spark, data_dir, "coverage_baselines")
     return news.coverage_baselines(news.daily_article_counts(s.episodes, s.current_articles))
 
 
 def build_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the coverage sheet rebuilt from the article feed."""
-    s = _study(spark, data_dir, "build_news_coverage", reuse=True)
+    s = _study(spark, data_dir, "build_news_coverage", reuse=("episodes",))
     return materialize(spark, news.build_news_coverage(s.episodes, s.current_articles), f"{s.run_dir}/coverage")
 
 
@@ -365,7 +373,7 @@ def unofficial_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unofficial_event_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows on which a news-based onset lands after rolling to a trading day."""
-    s = _study(spark, data_dir, "unofficial_event_panel", reuse=True)
+    s = _study(spark, data_dir, "unofficial_event_panel", reuse=("panel",))
     return news.unofficial_event_panel(news.unofficial_onsets(s.coverage), s.markets, s.calendar, s.panel)
 
 
@@ -381,7 +389,7 @@ def coverage_figures_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_provider_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider daily counts against counts rebuilt from the article feed."""
-    s = _study(spark, data_dir, "coverage_provider_vs_feed", reuse=True)
+    s = _study(spark, data_dir, "coverage_provider_vs_feed", reuse=("episodes",))
     return news.coverage_provider_vs_feed(s.coverage, news.build_news_coverage(s.episodes, s.current_articles))
 
 
@@ -393,7 +401,7 @@ def news_days_off_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episodes_with_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dated episode: coverage days and markets it landed in."""
-    s = _study(spark, data_dir, "episodes_with_news", reuse=True)
+    s = _study(spark, data_dir, "episodes_with_news", reuse=("episodes", "panel"))
     return news.episodes_with_news(s.episodes, s.coverage, s.aligned)
 
 
@@ -458,40 +466,41 @@ def largest_companies_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker prices on the ten trading days around each landed episode."""
-    return _study(spark, data_dir, "event_window_panel", reuse=True).event_windows
+    return _study(spark, data_dir, "event_window_panel", reuse=("panel",)).event_windows
 
 
 def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model intercept, slope and fit per ticker and event."""
-    return _study(spark, data_dir, "market_model_fit", reuse=True).fits
+    return _study(spark, data_dir, "market_model_fit", reuse=("panel",)).fits
 
 
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily abnormal returns around each event."""
-    return _study(spark, data_dir, "abnormal_returns", reuse=True).abnormal
+    return _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS).abnormal
 
 
 def cumulative_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative abnormal returns over short windows per ticker and event."""
-    return returns.cumulative_abnormal_returns(_study(spark, data_dir, "cumulative_abnormal_returns", reuse=True).abnormal)
+    s = _study(spark, data_dir, "cumulative_abnormal_returns", reuse=RETURN_INPUTS)
+    return returns.cumulative_abnormal_returns(s.abnormal)
 
 
 def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns of events with and without a prior news spike."""
-    s = _study(spark, data_dir, "car_by_news_spike", reuse=True)
+    s = _study(spark, data_dir, "car_by_news_spike", reuse=RETURN_INPUTS)
     cars = returns.cumulative_abnormal_returns(s.abnormal)
     return returns.car_by_news_spike(cars, news.unofficial_onsets(s.coverage))
 
 
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
-    s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=True)
+    s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))
     return returns.car_significance(returns.cumulative_abnormal_returns(s.abnormal), s.episodes)
 
 
 def market_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index returns on the trading days episodes land."""
-    s = _study(spark, data_dir, "market_event_returns", reuse=True)
+    s = _study(spark, data_dir, "market_event_returns", reuse=("panel",))
     return returns.market_event_returns(s.aligned, s.index_returns)
 
 
@@ -507,7 +516,7 @@ def export_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four study tables as delimited text folders; return their row counts."""
     for name in ("conflict_years", "company_screen", "quotes_domestic", "quotes_foreign", "index_quotes", "news_coverage"):
         check_schema(spark, data_dir, name)
-    s = _study(spark, data_dir, "export_study_tables", reuse=True)
+    s = _study(spark, data_dir, "export_study_tables", reuse=("episodes", "panel"))
     tables = {
         "episodes": s.episodes,
         "panel": s.panel,
