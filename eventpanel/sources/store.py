@@ -12,6 +12,26 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` on their file system; raise if the move fails."""
+    fs, hsrc = _fs(spark, src)
+    _, hdst = _fs(spark, dst)
+    if not fs.rename(hsrc, hdst):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet; fails if ``path`` exists."""
     df.write.mode("errorifexists").parquet(path)

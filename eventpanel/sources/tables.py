@@ -1,4 +1,9 @@
-"""Readers for the raw study tables and the shared output location."""
+"""Readers for the raw study tables and the shared output location.
+
+A raw table is a folder ``<name>.parquet`` or, as the feeds are often
+delivered, a folder (or file) ``<name>.csv`` of header-led comma-separated
+text.  Either way it comes back with the declared schema of that table.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +11,25 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpanel.sources.schemas import RAW_SCHEMAS
+from eventpanel.sources.store import path_exists
+
+# Options for delivered CSV feeds: a header row, double quotes escaped by
+# doubling, quoted fields that may span lines, and cell text kept as is.
+RAW_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "inferSchema": "false",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,23 +37,71 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def csv_table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` delivered as CSV text in ``data_dir``."""
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
+def _is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return not path_exists(spark, table_path(data_dir, name)) and path_exists(
+        spark, csv_table_path(data_dir, name)
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema.
 
     A declared schema keeps column pruning and filter pushdown at the Parquet
-    scan, and fails fast on a drifted input type.
+    scan, and fails fast on a drifted input type.  Without a Parquet folder,
+    a ``<name>.csv`` delivery is read instead (``read_csv_table``).
     """
+    if _is_csv(spark, data_dir, name):
+        return read_csv_table(spark, csv_table_path(data_dir, name), name)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv_table(
+    spark: SparkSession, paths: str | list[str], name: str, null_tokens: Iterable[str] = ()
+) -> DataFrame:
+    """Read raw table ``name`` from header-led CSV files, typed by its declared schema.
+
+    Cells are read as text and matched to the declared columns by header
+    name, not by position, so feeds whose columns come in another order or
+    carry extra columns read alike.  Empty cells and any of ``null_tokens``
+    become null; the rest is cast to the declared type, and text that does
+    not parse fails the read (ANSI casts).  Extra columns are dropped.
+    """
+    schema = RAW_SCHEMAS[name]
+    text = spark.read.options(**RAW_CSV_OPTIONS).csv(paths)
+    missing = [f.name for f in schema if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"table {name}: CSV header lacks " + ", ".join(missing))
+    tokens = list(null_tokens)
+    columns = []
+    for field in schema:
+        cell = F.col(f"`{field.name}`")
+        if tokens:
+            cell = F.when(cell.isin(*tokens), F.lit(None)).otherwise(cell)
+        columns.append(cell.cast(field.dataType).alias(field.name))
+    return text.select(*columns)
+
+
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise if the stored schema of ``name`` lacks a declared column or type."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
+    """Raise if the stored schema of ``name`` lacks a declared column or type.
+
+    CSV text carries no types, so for a CSV delivery only the header names
+    are checked; the types are enforced when the cells are cast.
+    """
+    if _is_csv(spark, data_dir, name):
+        header = spark.read.options(**RAW_CSV_OPTIONS).csv(csv_table_path(data_dir, name)).columns
+        stored = {c: None for c in header}
+    else:
+        stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
     problems = []
     for field in RAW_SCHEMAS[name]:
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
-        elif stored[field.name] != field.dataType:
+        elif stored[field.name] is not None and stored[field.name] != field.dataType:
             problems.append(
                 f"column {field.name} is {stored[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpanel.plans import news
-from eventpanel.plans.export import path_exists
+from eventpanel.sources.store import path_exists
 from eventpanel.sources.schemas import NEWS_ARTICLES
 from eventpanel.streaming.changelog import batch_writer, latest_per_key, read_changes
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.operators import top_row_per_key
-from eventpanel.plans.export import path_exists
+from eventpanel.sources.store import path_exists
 
 BATCH = "batch_id"
 
