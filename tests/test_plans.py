@@ -1,10 +1,11 @@
 """Physical plans keep the work in the JVM, push filters and projections to the scans,
-and never fall back to a cartesian product."""
+and never fall back to a cartesian product; jobs write only the intermediates they name."""
 
 from __future__ import annotations
 
 import contextlib
 import io
+import os
 
 import pytest
 
@@ -69,3 +70,21 @@ def test_market_pairing_broadcasts_the_checked_market_list(spark):
     text = plan_text(align.episode_market_pairs(s.episodes, s.markets))
     assert "BroadcastNestedLoopJoin" in text
     assert "CartesianProduct" not in text
+
+
+def _written(run_dir: str) -> set[str]:
+    return set(os.listdir(run_dir)) if os.path.isdir(run_dir) else set()
+
+
+def test_study_writes_only_the_named_intermediates(spark):
+    d = data_dir(FOLDER)
+    shared = jobs.Study(spark, d, "write-set-test", reuse=("panel",))
+    shared.fits.count()
+    assert _written(shared.run_dir) == {"panel"}
+    plain = jobs.Study(spark, d, "write-set-test")
+    plain.fits.count()
+    assert _written(plain.run_dir) == set()
+    both = jobs.Study(spark, d, "write-set-test", reuse=jobs.RETURN_INPUTS)
+    returns_from_written = sorted(map(tuple, both.abnormal.collect()), key=str)
+    assert _written(both.run_dir) == set(jobs.RETURN_INPUTS)
+    assert returns_from_written == sorted(map(tuple, plain.abnormal.collect()), key=str)
