@@ -54,7 +54,7 @@ def _shared_in(run: list[np.ndarray], least: int, edge: bool, part: int) -> pa.R
     first = np.zeros(len(hashes), bool)
     first[starts] = True
     n = int(keep.sum())
-    columns = [hashes[keep], docs[keep], positions[keep], np.repeat(counts, sizes)[keep], first[keep], np.full(n, part), np.full(n, edge)]
+    columns = [hashes[keep], docs[keep], positions[keep], np.repeat(counts, sizes)[keep], first[keep], np.full(n, part, np.int32), np.full(n, edge)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "doc", "pos", "n_docs", "first", "part", "edge"])
 
 

@@ -132,6 +132,8 @@ def pack_documents(
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
+        # Rows arrive in any order; a task that runs again must pack them alike.
+        table = table.sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("id", "ascending"), ("start", "ascending")])
         place, offset = best_fit_decreasing(table["length"].to_numpy(), window)
         table = table.append_column("sequence_id", pa.array(place + (table["part"][0].as_py() << 32)))
         table = table.append_column("offset", pa.array(offset)).drop_columns(["part"])

@@ -94,23 +94,25 @@ def reshard(
     documents: DataFrame,
     old_shard: Column,
     capacities: Sequence[float],
+    size: Column | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The new shard of every document, with sizes near the ``capacities`` and few bytes moved.
 
-    ``old_shard`` is the shard, from 0, in which a row lies now.  Returns all
-    columns of ``documents`` in the struct ``row``, with ``old_shard``,
-    ``block``, ``size``, ``shard`` and ``slot``, a number without gaps from 0
-    in its new shard.  Null texts take one byte; null ids and repeated rows
-    are placed like any other.  The plan holds a row for each block, at most
-    1,024 for each old shard.
+    ``old_shard`` is the shard, from 0, in which a row lies now (null: 0);
+    ``size`` its bytes, by default those of its text.  Returns all columns of
+    ``documents`` in the struct ``row``, with ``old_shard``, ``block``,
+    ``size``, ``shard`` and ``slot``, a number without gaps from 0 in its new
+    shard.  Null texts take one byte; null ids and repeated rows are placed
+    like any other.  The plan holds a row for each block, at most 1,024 for
+    each old shard.
     """
     rows = documents.select(
         F.struct(*[documents[c] for c in documents.columns]).alias("row"),
-        old_shard.cast("int").alias("old_shard"),
+        F.coalesce(old_shard, F.lit(0)).cast("int").alias("old_shard"),
         F.pmod(F.xxhash64(documents[id_column]), F.lit(BLOCKS)).cast("int").alias("block"),
-        stored_bytes(documents[text_column]).alias("size"),
+        (stored_bytes(documents[text_column]) if size is None else size).cast("long").alias("size"),
     )
     blocks = rows.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
     placed = plan_blocks({(b.old_shard, b.block): b.bytes for b in blocks}, capacities) if blocks else {}
