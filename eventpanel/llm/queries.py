@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.llm.line_dedup import dedup_lines
+from eventpanel.llm.main_text import extract_main_text
 from eventpanel.llm.mixing import schedule_mix
 from eventpanel.llm.packing import pack_documents, word_vocabulary
 from eventpanel.llm.quality import judge_quality
@@ -57,6 +58,12 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_lines", "n_dropped", _sha256(F.col("row.text")).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return extract_main_text(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures and whether it is kept."""
     return judge_quality(spark, _documents(spark, data_dir))
