@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.llm.tokens import PieceLookup, plain_pieces, tokenizer_of, vocabulary_text
+from eventpanel.llm.tokens import id_bytes, piece_lookup, plain_pieces, vocabulary_text
 from eventpanel.sources.store import materialize
 from eventpanel.sources.tables import new_run_dir
 
@@ -84,7 +84,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int, id_column:
     """``(id, start, length, ids_crc32, doc_tokens)`` for each piece of each document."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = PieceLookup(tokenizer_of(vocabulary), lambda ids: np.array(ids, "<u4").tobytes())
+        lookup = piece_lookup(vocabulary, id_bytes)
         closing = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []

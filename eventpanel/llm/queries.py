@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventpanel.llm.line_dedup import dedup_lines
 from eventpanel.llm.main_text import extract_main_text
 from eventpanel.llm.mixing import schedule_mix
+from eventpanel.llm.near_duplicates import near_duplicate_groups
 from eventpanel.llm.packing import pack_documents, word_vocabulary
 from eventpanel.llm.quality import judge_quality
 from eventpanel.llm.resharding import reshard, stored_bytes
@@ -58,6 +59,11 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("row.doc_id", "n_lines", "n_dropped", _sha256(F.col("row.text")).alias("kept_sha256"))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its least id."""
+    return near_duplicate_groups(spark, _documents(spark, data_dir))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))

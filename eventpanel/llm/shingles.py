@@ -81,10 +81,10 @@ def text_shingles(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
             if end - begin >= words:
                 yield np.unique(sums[begin : end - words + 1])
             elif end > begin:
-                short = np.uint64(end - begin)
+                short = np.array([end - begin], np.uint64)
                 for value in hashes[begin:end]:
-                    short = mix(np.array([short * _BASE + value]))[0]
-                yield np.array([short], np.uint64)
+                    short = mix(short * _BASE + value)
+                yield short
             else:
                 yield np.zeros(0, np.uint64)
         first = last

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, processors
 
-from eventpanel.llm.tokens import PieceLookup, spaced_pieces, tokenizer_of, vocabulary_text
+from eventpanel.llm.tokens import piece_lookup, spaced_pieces, vocabulary_text
 
 #: Texts of more characters are counted in chunks.
 CHUNK_CHARS = 32_768
@@ -83,7 +83,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, id_column: str = "doc_id
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, chunks = PieceLookup(tokenizer_of(vocabulary), len), None
+        lookup, chunks = piece_lookup(vocabulary, len), None
         for batch in batches:
             sizes, tokens = [], []
             for text in batch.column(1):

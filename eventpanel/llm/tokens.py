@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -78,6 +80,17 @@ class PieceLookup(dict):
         return value
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    return array("I", ids).tobytes() if sys.byteorder == "little" else b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+@lru_cache(maxsize=2)
+def piece_lookup(vocabulary: str, value: Callable[[list[int]], object]) -> PieceLookup:
+    """The lookup of a vocabulary, kept by a worker from one task to the next."""
+    return PieceLookup(tokenizer_of(vocabulary), value)
+
+
 #: White space and the characters after it.  A byte-level vocabulary never joins a character to white space behind it.
 #: The four separators are white space to Python, but not to the vocabulary's split rule.
 SPACED_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
