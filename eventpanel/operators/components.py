@@ -1,12 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every vertex starts labelled with itself and, each
-round, takes the least label among itself and its neighbours.  Each round is
-two joins and a grouped ``min``; lineage is cut with ``checkpoint()`` (a
-reliable checkpoint in the session's shared checkpoint folder) so a long
-chain of rounds neither grows the plan nor recomputes from the start after
-a lost executor.  Rounds stop when no label changes, after at most the
-graph's diameter.
+Two steps alternate until the edges stop changing: every vertex links its
+larger neighbours, then its smaller ones, to the least vertex it knows.
+Paths shorten quickly, so even a long chain needs few rounds, and in the end
+each vertex is linked to the least vertex of its component alone.  Each
+round is a grouped ``min``, which combines before the shuffle, and a join;
+``checkpoint()`` cuts the lineage, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -15,50 +14,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _state(links: DataFrame) -> tuple:
+    """A fingerprint of a set of edges, which tells whether a round has changed it."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
     vertex: str = "id",
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """``(vertex, component)``: component is the least vertex id of its component.
 
     Vertices are compared in the column type's own order (binary order for
-    strings).  ``edges`` may hold both or one direction of each link.
+    strings).  ``edges`` may hold both or one direction of each link; null
+    ends and links to itself say nothing.
     """
-    links = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
-        vertices.select(F.col(vertex).alias("a"))
-        .where(F.col("a").isNotNull())
-        .distinct()
-        .withColumn("label", F.col("a"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        offered = links.join(labels, "a").select(F.col("b").alias("a"), F.col("label"))
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("a")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "a")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("a").alias(vertex), F.col("label").alias("component"))
+    a, b = F.col(src), F.col(dst)
+    # Each edge leads from its greater vertex to its lesser one.
+    links = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    before = None
+    while (state := _state(links)) != before:
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        links = larger.checkpoint()
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+    known = vertices.select(F.col(vertex).alias("v")).where("v is not null").distinct()
+    found = known.join(links, known["v"] == links["a"], "left")
+    return found.select(F.col("v").alias(vertex), F.coalesce("b", "v").alias("component"))
