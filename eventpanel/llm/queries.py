@@ -10,6 +10,7 @@ from eventpanel.llm.main_text import extract_main_text
 from eventpanel.llm.mixing import schedule_mix
 from eventpanel.llm.near_duplicates import near_duplicate_groups
 from eventpanel.llm.packing import pack_documents, word_vocabulary
+from eventpanel.llm.personal_data import KINDS, find_personal_data
 from eventpanel.llm.quality import judge_quality
 from eventpanel.llm.resharding import reshard, stored_bytes
 from eventpanel.llm.token_counts import byte_vocabulary, count_tokens
@@ -70,6 +71,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = find_personal_data(_documents(spark, data_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("plain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures and whether it is kept."""
     return judge_quality(spark, _documents(spark, data_dir))
