@@ -9,7 +9,9 @@ rule out most pairs; the rest is verified on the whole sets, once per pair.
 
 Groups of copies are not compared pair by pair.  Equal sets form one class.
 Then every document is compared with one leader of each of its prefix
-shingles, and after that only documents that are still in different groups.
+shingles, and those that find no group there with members of the largest
+group at each shingle.  All pairs are compared only between documents that
+are in different groups even then.
 """
 
 from __future__ import annotations
@@ -81,15 +83,11 @@ def prefix_length(n: int, least: int) -> int:
 
 
 def signatures(documents: DataFrame, frequencies: np.ndarray, words: int, least: int) -> DataFrame:
-    """For each ``(id, text)``: its number of shingles ``n``, a key of the whole set, its prefix and its spread.
-
-    ``weight`` is the mean frequency of the prefix; an original that many
-    others copy has a greater one than its copies.
-    """
+    """For each ``(id, text)``: its number of shingles ``n``, a key of the whole set, its prefix and its spread."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, others, weights, prefixes, spreads = [], [], [], [], [], []
+            sizes, keys, others, prefixes, spreads = [], [], [], [], []
             for hashes in text_shingles(batch.column(1), words):
                 n = len(hashes)
                 rank = frequencies[_counter(hashes)]
@@ -97,7 +95,6 @@ def signatures(documents: DataFrame, frequencies: np.ndarray, words: int, least:
                 sizes.append(n)
                 keys.append(int(hashes.sum().view(np.int64)) if n else 0)
                 others.append(int(mix(hashes).sum().view(np.int64)) if n else 0)
-                weights.append(float(rank[first].mean()) if n else 0.0)
                 prefixes.append(hashes[first].view(np.int64))
                 spreads.append(np.bincount((hashes >> np.uint64(59)).astype(np.int64), minlength=RANGES).astype(np.int32))
             lists = lambda arrays, kind: pa.ListArray.from_arrays(
@@ -106,13 +103,13 @@ def signatures(documents: DataFrame, frequencies: np.ndarray, words: int, least:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(others, pa.int64()),
-                    pa.array(weights, pa.float64()), lists(prefixes, pa.int64()), lists(spreads, pa.int32()),
+                    lists(prefixes, pa.int64()), lists(spreads, pa.int32()),
                 ],
-                ["id", "n", "key", "key2", "weight", "prefix", "spread"],
+                ["id", "n", "key", "key2", "prefix", "spread"],
             )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(signed, f"id {kind}, n long, key long, key2 long, weight double, prefix array<long>, spread array<int>")
+    return documents.mapInArrow(signed, f"id {kind}, n long, key long, key2 long, prefix array<long>, spread array<int>")
 
 
 def _may_link(n: Column, m: Column, shared: Column, least: int) -> Column:
@@ -120,18 +117,36 @@ def _may_link(n: Column, m: Column, shared: Column, least: int) -> Column:
     return 100 * shared >= least * (n + m - shared)
 
 
-def _most_shared(a: str, b: str) -> Column:
-    """The most that two sets can share when they have a shingle in common at their places ``pos``."""
-    before = F.least(F.col(f"{a}.pos"), F.col(f"{b}.pos"))
-    after = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
-    return before + after
+def _behind(row: str) -> Column:
+    """The most that a set can share from its shingle at ``pos`` on."""
+    return F.col(f"{row}.n") - F.col(f"{row}.pos")
+
+
+def _likely(pairs: DataFrame, least: int) -> DataFrame:
+    """``(a, b)``, the lesser id first, of those pairs of ``x`` and ``y`` that their sizes and places allow.
+
+    Linked sets are near enough to share all they must from their first
+    common shingle on, so it is enough to keep a pair where that holds.
+    """
+    pairs = pairs.where("x.id != y.id").where(_may_link(F.col("x.n"), F.col("y.n"), F.least(_behind("x"), _behind("y")), least))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _open_shingles(spark: SparkSession, rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with their ``group``, of those shingles whose documents ``links`` leave in different groups."""
+    linked = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
+    groups = materialize(spark, connected_components(linked, links, src="a", dst="b"), new_run_dir(spark, "groups"))
+    grouped = rows.withColumn("id", F.col("own.id")).join(groups, "id", "left")
+    grouped = grouped.select("shingle", "own", F.coalesce("component", "id").alias("group"))
+    several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return materialize(spark, grouped.join(several.select("shingle"), "shingle", "left_semi"), new_run_dir(spark, "open_shingles"))
 
 
 def linked_pairs(spark: SparkSession, documents: DataFrame, signed: DataFrame, met: DataFrame, words: int, least: int) -> DataFrame:
     """Those pairs ``(a, b)`` of ``met`` whose whole sets are similar enough."""
     spread = lambda side: signed.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}"))
     shared = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    likely = met.distinct().join(spread("a"), "a").join(spread("b"), "b").where(_may_link(F.col("n_a"), F.col("n_b"), shared, least))
+    likely = met.join(spread("a"), "a").join(spread("b"), "b").where(_may_link(F.col("n_a"), F.col("n_b"), shared, least))
     likely = materialize(spark, likely.select("a", "b", "n_a", "n_b"), new_run_dir(spark, "likely_pairs"))
     needed = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
 
@@ -173,31 +188,34 @@ def near_duplicate_groups(
     classes = signed.where("n > 0").groupBy("key", "key2", "n").agg(F.min("id").alias("first"))
     classes = materialize(spark, classes, new_run_dir(spark, "equal_sets"))
 
-    # Rows of one shingle, its leader first; a shingle that one document alone has drops out.
+    # The rows of a shingle; one that a single document has drops out.  The leader is the document with the fewest
+    # rarer shingles: an original rather than its copies, each of which has rare ones of its own.
     rows = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    rows = rows.select("id", "n", "weight", F.posexplode("prefix").alias("pos", "shingle"))
-    order = Window.partitionBy("shingle").orderBy(F.desc("weight"), "id")
+    rows = rows.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    order = Window.partitionBy("shingle").orderBy("pos", "id")
     own = F.struct("id", "n", "pos")
     met = rows.select("shingle", own.alias("own"), F.first(own).over(order).alias("leader"), F.lead("id").over(order).alias("following"))
     met = met.where("own.id != leader.id or following is not null").drop("following")
     met = materialize(spark, met, new_run_dir(spark, "shared_shingles"))
-
-    led = met.where(F.col("own.id") != F.col("leader.id")).where(_may_link(F.col("own.n"), F.col("leader.n"), _most_shared("own", "leader"), least))
-    links = linked_pairs(spark, texts, signed, led.select(F.col("own.id").alias("a"), F.col("leader.id").alias("b")), words, least)
+    compare = lambda pairs: linked_pairs(spark, texts, signed, _likely(pairs, least), words, least)
+    links = compare(met.select(F.col("own").alias("x"), F.col("leader").alias("y")))
     links = materialize(spark, links, new_run_dir(spark, "leader_links"))
-    groups = connected_components(links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))), links, src="a", dst="b")
-    groups = materialize(spark, groups, new_run_dir(spark, "leader_groups"))
-
-    # Shingles whose documents are in different groups still.
-    grouped = met.select("shingle", "own", F.col("own.id").alias("id")).join(groups, "id", "left")
-    grouped = grouped.select("shingle", "own", F.coalesce("component", "id").alias("component"))
-    open_shingles = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    grouped = materialize(spark, grouped.join(open_shingles.select("shingle"), "shingle", "left_semi"), new_run_dir(spark, "open_shingles"))
-    left = grouped.select("shingle", F.col("own").alias("x"), F.col("component").alias("group_x"))
-    right = grouped.select("shingle", F.col("own").alias("y"), F.col("component").alias("group_y"))
-    across = left.join(right, "shingle").where("group_x < group_y").where(_may_link(F.col("x.n"), F.col("y.n"), _most_shared("x", "y"), least))
-    across = across.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    links = links.unionByName(linked_pairs(spark, texts, signed, across, words, least))
+
+    still_open = _open_shingles(spark, met.select("shingle", "own"), links)
+    member = F.min_by("own", F.xxhash64("shingle", "own.id")).alias("member")
+    largest = still_open.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("size"), member).groupBy("shingle")
+    largest = largest.agg(F.max_by(F.struct("group", "member"), F.struct("size", "group")).alias("largest"))
+    strangers = still_open.join(largest, "shingle").where("group != largest.group")
+    more = compare(strangers.select(F.col("own").alias("x"), F.col("largest.member").alias("y")))
+    links = materialize(spark, links.unionByName(more), new_run_dir(spark, "group_links"))
+
+    still_open = _open_shingles(spark, still_open.select("shingle", "own"), links)
+    # The smaller set of a pair needs an even shorter prefix: what it must share with a larger one is more.
+    larger = still_open.select("shingle", F.col("own").alias("x"), F.col("group").alias("group_x"))
+    smaller = still_open.select("shingle", F.col("own").alias("y"), F.col("group").alias("group_y"))
+    smaller = smaller.where(_may_link(F.col("y.n"), F.col("y.n"), _behind("y"), least))
+    apart = larger.join(smaller, "shingle").where("x.n >= y.n and group_x != group_y")
+    links = links.unionByName(compare(apart.select("x", "y")))
 
     firsts = classes.select(F.col("first").alias("id"))
     groups = connected_components(firsts, links, src="a", dst="b").withColumnRenamed("id", "first")
