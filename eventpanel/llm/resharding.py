@@ -73,9 +73,9 @@ def plan_blocks(sizes: dict[tuple[int, int], int], capacities: Sequence[float])
     flow = cheapest_flow(supply, demand, lambda i, j: int(shards[i] != j))
     room = {(shards[i], j): v for (i, j), v in flow.items()}
     slack, placed = list(demand), {}
-    # Largest first; a block goes where its shard's flow has most left, and small ones even out the rest.
+    # Largest first; a block goes where its shard's flow has most left, or else to the emptiest shard.
     for (shard, block), size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
-        own = [j for (s, j), v in room.items() if s == shard and v >= size]
+        own = [j for (s, j), v in room.items() if s == shard and v >= size and slack[j] >= size]
         to = max(own, key=lambda j: (room[shard, j], j == shard)) if own else max(range(len(slack)), key=lambda j: slack[j])
         placed[shard, block] = to
         slack[to] -= size
