@@ -96,6 +96,11 @@ class Study:
     def current_articles(self) -> DataFrame:
         return news.current_articles(self.articles)
 
+    @cached_property
+    def counted_articles(self) -> DataFrame:
+        """Current articles with no more than counting them per conflict and day takes."""
+        return news.current_articles(self.articles, "conflict_id", "published_at")
+
     @cached_property
     def company_returns(self) -> DataFrame:
         return self.keep(returns.company_daily_returns(self.panel), "company_returns")
@@ -351,19 +356,19 @@ def ingest_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per episode and day over the 61 days around each onset."""
     s = _study(spark, data_dir, "daily_article_counts")
-    return news.daily_article_counts(s.episodes, s.current_articles)
+    return news.daily_article_counts(s.episodes, s.counted_articles)
 
 
 def coverage_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of daily counts before and after each onset."""
     s = _study(spark, data_dir, "coverage_baselines")
-    return news.coverage_baselines(news.daily_article_counts(s.episodes, s.current_articles))
+    return news.coverage_baselines(news.daily_article_counts(s.episodes, s.counted_articles))
 
 
 def build_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the coverage sheet rebuilt from the article feed."""
     s = _study(spark, data_dir, "build_news_coverage", reuse=("episodes",))
-    return materialize(spark, news.build_news_coverage(s.episodes, s.current_articles), f"{s.run_dir}/coverage")
+    return materialize(spark, news.build_news_coverage(s.episodes, s.counted_articles), f"{s.run_dir}/coverage")
 
 
 def unofficial_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,6 +376,13 @@ def unofficial_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.unofficial_onsets(read_table(spark, data_dir, "news_coverage"))
 
 
+def coverage_spike_onsets_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onsets found in the rebuilt coverage, rolled to each market's next trading day."""
+    s = _study(spark, data_dir, "coverage_spike_onsets_aligned", reuse=("episodes", "panel"))
+    onsets = news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles))
+    return news.spike_onsets_aligned(onsets, s.markets, s.calendar)
+
+
 def unofficial_event_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows on which a news-based onset lands after rolling to a trading day."""
     s = _study(spark, data_dir, "unofficial_event_panel", reuse=("panel",))
@@ -390,7 +402,7 @@ def coverage_figures_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_provider_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider daily counts against counts rebuilt from the article feed."""
     s = _study(spark, data_dir, "coverage_provider_vs_feed", reuse=("episodes",))
-    return news.coverage_provider_vs_feed(s.coverage, news.build_news_coverage(s.episodes, s.current_articles))
+    return news.coverage_provider_vs_feed(s.coverage, news.build_news_coverage(s.episodes, s.counted_articles))
 
 
 def news_days_off_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,12 +429,12 @@ def article_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mix_per_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of each conflict's coverage."""
-    return news.language_mix_per_conflict(_study(spark, data_dir, "language_mix_per_conflict").current_articles)
+    return news.language_mix_per_conflict(news.current_articles(read_table(spark, data_dir, "news_articles"), "conflict_id", "language"))
 
 
 def top_outlets_per_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five outlets with most articles per conflict."""
-    return news.top_outlets_per_conflict(_study(spark, data_dir, "top_outlets_per_conflict").current_articles)
+    return news.top_outlets_per_conflict(news.current_articles(read_table(spark, data_dir, "news_articles"), "conflict_id", "outlet"))
 
 
 def approx_distinct_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,6 +486,13 @@ def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir, "market_model_fit", reuse=("panel",)).fits
 
 
+def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the event panel with each row's market model and abnormal return."""
+    s = _study(spark, data_dir, "panel_with_abnormal_returns", reuse=("panel", "company_returns", "index_returns"))
+    extended = returns.panel_with_abnormal_returns(s.event_panel, s.company_returns, s.index_returns)
+    return materialize(spark, extended, f"{s.run_dir}/panel_with_abnormal_returns")
+
+
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily abnormal returns around each event."""
     return _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS).abnormal

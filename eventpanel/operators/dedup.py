@@ -39,8 +39,3 @@ def top_row_per_key(
     return picked.select(*keys, *[F.col(f"{_PICK}.{_ROW}.{c}").alias(c) for c in payload]).select(
         *df.columns
     )
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Collapse exact repeated rows (a grouped, map-side combined distinct)."""
-    return df.distinct()

@@ -333,6 +333,7 @@ def state_conflict_components(years: DataFrame) -> DataFrame:
     linear in the number of parts.
     """
     named = years.select("conflict_id", "location").where(F.col("location").isNotNull()).distinct()
+    named = named.where(F.size(split_parts("location")) > 0)
     parts = named.select(
         "conflict_id", "location", F.explode(F.array_distinct(split_parts("location"))).alias("state")
     )

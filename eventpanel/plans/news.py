@@ -61,14 +61,17 @@ def normalise_language(c: Column | str) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
-def current_articles(articles: DataFrame) -> DataFrame:
+def current_articles(articles: DataFrame, *columns: str) -> DataFrame:
     """One row per article: its latest delivery, with the language normalised.
 
-    The keep-latest aggregate combines on the map side, so repeated
+    With ``columns``, only these travel through the shuffle beside the keys,
+    which spares the headlines in reports that only count.  The keep-latest aggregate combines on the map side, so repeated
     deliveries and corrections never gather in one task.
     """
+    if columns:
+        articles = articles.select("article_id", "received_at", *columns)
     latest = top_row_per_key(articles, ["article_id"], [F.col("received_at")], largest=True)
-    return latest.withColumn("language", normalise_language("language"))
+    return latest.withColumn("language", normalise_language("language")) if "language" in latest.columns else latest
 
 
 def dated_episodes(episodes: DataFrame) -> DataFrame:
@@ -188,6 +191,27 @@ def unofficial_onsets(coverage: DataFrame) -> DataFrame:
     )
 
 
+def spike_onsets_aligned(onsets: DataFrame, markets: DataFrame, calendar: DataFrame, tolerance_days: int = 3) -> DataFrame:
+    """Each news-based onset in every market, rolled to the market's next trading day.
+
+    ``difference_dates`` stays when the day is more than ``tolerance_days``
+    away, while ``start_trading_date`` is then null.
+    """
+    return asof_forward(
+        onsets.crossJoin(broadcast_if_small(markets)),
+        calendar,
+        by="country",
+        event_date="unofficial_date",
+        calendar_date="trading_date",
+        out_date="start_trading_date",
+        out_gap="difference_dates",
+        tolerance_days=tolerance_days,
+    ).select(
+        "conflict_episode_id", "conflict_id", "multiplier", "start_date3", "unofficial_date", "days_before",
+        "country", "start_trading_date", "difference_dates",
+    )
+
+
 def unofficial_event_panel(
     onsets: DataFrame, markets: DataFrame, calendar: DataFrame, panel: DataFrame, tolerance_days: int = 3
 ) -> DataFrame:
@@ -385,14 +409,11 @@ def top_outlets_per_conflict(current: DataFrame, top: int = 5) -> DataFrame:
 
 def approx_distinct_outlets(articles: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct outlets (HyperLogLog++) and exact distinct articles per conflict."""
-    return (
-        articles.where(F.col("conflict_id").isNotNull())
-        .groupBy("conflict_id")
-        .agg(
-            F.approx_count_distinct("outlet", rsd).cast("double").alias("outlets"),
-            F.count_distinct("article_id").alias("articles"),
-        )
-    )
+    tagged = articles.where(F.col("conflict_id").isNotNull())
+    # Apart, since an exact distinct count would build a sketch for each article.
+    outlets = tagged.groupBy("conflict_id").agg(F.approx_count_distinct("outlet", rsd).cast("double").alias("outlets"))
+    exact = tagged.groupBy("conflict_id").agg(F.count_distinct("article_id").alias("articles"))
+    return outlets.join(exact, "conflict_id")
 
 
 def daily_distinct_articles(articles: DataFrame) -> DataFrame:
@@ -422,7 +443,7 @@ def spike_alerts(daily: DataFrame, trailing_days: int = 30, min_articles: int =
     articles counting 0; sd is the sample deviation.  Each day's count is
     spread to the days whose baseline it falls in, so only days with
     articles and their trailing windows are touched, whatever a conflict's
-    share of the articles.  The threshold test runs on exact integer sums.
+    share of the articles.  The threshold test runs on exact decimal sums.
     """
     spread = daily.select(
         "conflict_id",
@@ -431,12 +452,12 @@ def spike_alerts(daily: DataFrame, trailing_days: int = 30, min_articles: int =
         F.col("articles").cast("bigint").alias("n"),
     ).select("conflict_id", F.date_add("day", F.col("lag")).alias("day"), "n")
     sums = spread.groupBy("conflict_id", "day").agg(
-        F.sum("n").alias("s1"), F.sum(F.col("n") * F.col("n")).alias("s2")
+        F.sum("n").alias("s1"), F.sum(F.col("n").cast("decimal(18,0)") * F.col("n").cast("decimal(18,0)")).alias("s2")
     )
     d = trailing_days
-    s1 = F.coalesce("s1", F.lit(0)).cast("bigint")
-    s2 = F.coalesce("s2", F.lit(0)).cast("bigint")
-    n = F.col("articles").cast("bigint")
+    s1 = F.coalesce("s1", F.lit(0)).cast("decimal(18,0)")
+    s2 = F.coalesce("s2", F.lit(0)).cast("decimal(36,0)")
+    n = F.col("articles").cast("decimal(18,0)")
     # d^2 (d-1) var = d (d s2 - s1^2) / ... ; compare n - mean > k sd without rounding:
     # (d n - s1)^2 (d - 1) > k^2 d (d s2 - s1^2), with d n - s1 > 0.
     spread_sq = F.lit(d) * s2 - s1 * s1

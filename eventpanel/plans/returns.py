@@ -200,6 +200,53 @@ def market_model_fit(
     )
 
 
+def panel_with_abnormal_returns(
+    events: DataFrame,
+    company_returns: DataFrame,
+    index_returns: DataFrame,
+    first_day: int = -250,
+    last_day: int = -31,
+    min_obs: int = 30,
+) -> DataFrame:
+    """Every event-panel row with its returns, the market model of the days before it and its abnormal return.
+
+    The model of a ticker, index and market moves along with the days, so
+    one window over their returns gives those of all rows.  Without
+    ``min_obs`` days, or with equal index returns on all of them, there is
+    no model; ``n`` still counts the days.
+    """
+    known = F.coalesce("country", F.lit("")).alias("__country")  # a null market is one of its own
+    company = company_returns.select("company_ticker", "trading_date", "company_return")
+    index = index_returns.select("index_name", known, "trading_date", "index_return")
+    series, day = ["company_ticker", "index_name", "__country"], "trading_date"
+    rows = events.withColumn("__country", F.coalesce("country", F.lit("")))
+    asked = rows.where(F.col("index_name").isNotNull()).select(*series, day).distinct()
+    both = asked.select(*series).distinct().join(company, "company_ticker").join(index, ["index_name", "__country", day])
+    both = both.where(F.col("company_return").isNotNull() & F.col("index_return").isNotNull())
+    span = Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first_day, last_day)
+    y, x = F.col("company_return"), F.col("index_return")
+    fitted = asked.join(both, [*series, day], "full").select(
+        *series,
+        day,
+        F.regr_count(y, x).over(span).alias("n"),
+        F.regr_intercept(y, x).over(span).alias("__alpha"),
+        F.regr_slope(y, x).over(span).alias("__beta"),
+        F.regr_sxx(y, x).over(span).alias("__sxx"),
+    )
+    usable = (F.col("n") >= min_obs) & (F.col("__sxx") > 0)
+    fitted = fitted.select(*series, day, "n", F.when(usable, F.col("__alpha")).alias("alpha"), F.when(usable, F.col("__beta")).alias("beta"))
+    joined = rows.join(company, ["company_ticker", day], "left").join(index, ["index_name", "__country", day], "left")
+    return joined.join(fitted, [*series, day], "left").select(
+        *events.columns,
+        "company_return",
+        "index_return",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "alpha",
+        "beta",
+        (y - (F.col("alpha") + F.col("beta") * x)).alias("abnormal_return"),
+    )
+
+
 def abnormal_returns(
     fits: DataFrame, windows: DataFrame, company_returns: DataFrame, index_returns: DataFrame
 ) -> DataFrame:

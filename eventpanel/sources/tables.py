@@ -12,26 +12,34 @@ import tempfile
 import uuid
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from eventpanel.sources.schemas import RAW_SCHEMAS
 from eventpanel.sources.store import path_exists
 
 # Options for delivered CSV feeds: a header row, double quotes escaped by
-# doubling, quoted fields that may span lines, and cell text kept as is.
+# doubling, and cell text kept as is.
 RAW_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
 }
 
 
+# Tables with free text, whose quoted fields may span lines; files of the others can be split.
+FREE_TEXT_TABLES = {"news_articles", "conflict_years"}
+
+# Cells with which price feeds mark a missing value.
+NULL_TOKENS = ("#N/A N/A", "#N/A")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -61,7 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(
-    spark: SparkSession, paths: str | list[str], name: str, null_tokens: Iterable[str] = ()
+    spark: SparkSession, paths: str | list[str], name: str, null_tokens: Iterable[str] = NULL_TOKENS
 ) -> DataFrame:
     """Read raw table ``name`` from header-led CSV files, typed by its declared schema.
 
@@ -69,10 +77,22 @@ def read_csv_table(
     name, not by position, so feeds whose columns come in another order or
     carry extra columns read alike.  Empty cells and any of ``null_tokens``
     become null; the rest is cast to the declared type, and text that does
-    not parse fails the read (ANSI casts).  Extra columns are dropped.
+    not parse fails the read (ANSI casts).  Whole numbers may be written
+    ``1.0``.  Extra columns are dropped.  Files are read together with those
+    that have the same header line.
     """
+    first = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    first = first.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    headers = first.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    layouts = [r.files for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+    parts = [_read_layout(spark, files, name, null_tokens) for files in layouts]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RAW_SCHEMAS[name])
+
+
+def _read_layout(spark: SparkSession, paths: str | list[str], name: str, null_tokens: Iterable[str]) -> DataFrame:
+    """Read files that have the same header."""
     schema = RAW_SCHEMAS[name]
-    text = spark.read.options(**RAW_CSV_OPTIONS).csv(paths)
+    text = spark.read.options(**RAW_CSV_OPTIONS, multiLine=name in FREE_TEXT_TABLES).csv(paths)
     missing = [f.name for f in schema if f.name not in text.columns]
     if missing:
         raise ValueError(f"table {name}: CSV header lacks " + ", ".join(missing))
@@ -82,7 +102,10 @@ def read_csv_table(
         cell = F.col(f"`{field.name}`")
         if tokens:
             cell = F.when(cell.isin(*tokens), F.lit(None)).otherwise(cell)
-        columns.append(cell.cast(field.dataType).alias(field.name))
+        value = cell.cast(field.dataType)
+        if isinstance(field.dataType, IntegralType):
+            value = F.when(cell.rlike(r"^-?[0-9]+\.0+$"), F.split_part(cell, F.lit("."), F.lit(1)).cast(field.dataType)).otherwise(value)
+        columns.append(value.alias(field.name))
     return text.select(*columns)
 
 

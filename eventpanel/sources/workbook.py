@@ -109,11 +109,10 @@ def _decoder(columns: Sequence[str], sheet: str | int, skip_rows: int):
                 if not rows:
                     continue
                 header = list(rows[0])
-                positions = {name: header.index(name) if name in header else None for name in columns}
-                data = {
-                    name: [r[pos] if pos is not None and pos < len(r) else None for r in rows[1:]]
-                    for name, pos in positions.items()
-                }
+                if missing := [name for name in columns if name not in header]:
+                    raise ValueError(f"{path}: the header lacks {', '.join(missing)}")
+                positions = {name: header.index(name) for name in columns}
+                data = {name: [r[pos] if pos < len(r) else None for r in rows[1:]] for name, pos in positions.items()}
                 out = pd.DataFrame(data, columns=list(columns))
                 out.insert(0, SOURCE_FILE, path)
                 yield out
@@ -129,6 +128,9 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
         )
     if isinstance(data_type, T.StringType):
         return text
+    if isinstance(data_type, T.IntegralType):
+        number = text.try_cast("decimal(38,6)")  # whole numbers may be written 2010.0
+        return F.when(number == F.floor(number), number.try_cast(data_type))
     return text.try_cast(data_type)
 
 

@@ -68,19 +68,34 @@ def daily_article_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_changes(spark, f"{out_dir}/changes", COUNT_SCHEMA), ["conflict_id", "day"])
 
 
-def run_daily_article_counts(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_daily_article_counts(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every delivery now in ``source_dir`` and return the current counts."""
     stream = read_article_stream(spark, source_dir, files_per_batch)
     _run(start_daily_article_counts(stream, out_dir, f"{out_dir}/_checkpoint"))
     return daily_article_counts_table(spark, out_dir)
 
 
+ALERT_SCHEMA = "conflict_id bigint, day date, articles bigint, baseline_mean double, baseline_sd double"
+
+
 def emit_spike_alerts(spark: SparkSession, counts: DataFrame, out_dir: str) -> DataFrame:
-    """Write the spike alerts of the final counts once; a rerun returns the written alerts."""
-    path = f"{out_dir}/alerts"
-    if not path_exists(spark, path):
-        news.spike_alerts(counts).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Write the spike alerts that are due and not yet written; return all written ones.
+
+    Every call adds a folder ``alerts/run=<n>``.  One that a stop left
+    unfinished has no success marker and is passed over, so its alerts are
+    written by the next call, and each alert is emitted once.
+    """
+    finished, run = [], 0
+    while path_exists(spark, f"{out_dir}/alerts/run={run}"):
+        if path_exists(spark, f"{out_dir}/alerts/run={run}/_SUCCESS"):
+            finished.append(f"{out_dir}/alerts/run={run}")
+        run += 1
+    due = news.spike_alerts(counts)
+    if finished:
+        written = spark.read.schema(ALERT_SCHEMA).parquet(*finished)
+        due = due.join(written.select("conflict_id", "day"), ["conflict_id", "day"], "left_anti")
+    due.write.mode("errorifexists").parquet(f"{out_dir}/alerts/run={run}")
+    return spark.read.schema(ALERT_SCHEMA).parquet(*finished, f"{out_dir}/alerts/run={run}")
 
 
 # --- current article per id (upsert) --------------------------------------
@@ -112,7 +127,7 @@ def current_article_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(changes, ["article_id"], ["received_at", "batch_id"]).select(*NEWS_ARTICLES.fieldNames())
 
 
-def run_article_upsert(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_article_upsert(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every delivery now in ``source_dir`` and return the merged table."""
     stream = read_article_stream(spark, source_dir, files_per_batch)
     _run(start_article_upsert(stream, out_dir, f"{out_dir}/_checkpoint"))
@@ -207,7 +222,7 @@ def ontime_daily_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def run_ontime_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_ontime_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every delivery now in ``source_dir``; return the on-time counts table."""
     for start, name in ((start_ontime_counts, "ontime"), (start_late_deliveries, "late")):
         stream = read_article_stream(spark, source_dir, files_per_batch)

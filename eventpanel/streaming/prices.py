@@ -48,7 +48,7 @@ def run_price_panel(
     screen: DataFrame,
     index_quotes: DataFrame,
     out_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every quote file now in ``source_dirs``; return the written panel table."""
     streams = [read_quote_stream(spark, d, files_per_batch) for d in source_dirs]

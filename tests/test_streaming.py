@@ -87,13 +87,19 @@ def test_ontime_counts_set_late_deliveries_aside(spark):
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
-def test_spike_alerts_are_written_once(spark):
+def test_each_spike_alert_is_emitted_once(spark):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     counts = spark.createDataFrame(
         [(1, dt.date(2020, 1, 1) + dt.timedelta(days=k), 1) for k in range(30)] + [(1, dt.date(2020, 1, 31), 9)],
         "conflict_id long, day date, articles long",
     )
     first = articles.emit_spike_alerts(spark, counts, scratch).collect()
-    second = articles.emit_spike_alerts(spark, counts.withColumn("articles", F.lit(50).cast("long")), scratch).collect()
     assert [(r.day, r.articles) for r in first] == [(dt.date(2020, 1, 31), 9)]
-    assert second == first
+    assert articles.emit_spike_alerts(spark, counts, scratch).collect() == first
+    # A run that was stopped leaves a folder without a success marker.
+    os.makedirs(os.path.join(scratch, "alerts", "run=2", "_temporary"))
+    later = spark.createDataFrame([(1, dt.date(2020, 2, 1), 30_000_000), (2, dt.date(2020, 2, 1), 7)], counts.schema)
+    again = articles.emit_spike_alerts(spark, counts.unionByName(later), scratch).collect()
+    assert sorted((r.conflict_id, r.day, r.articles) for r in again) == [
+        (1, dt.date(2020, 1, 31), 9), (1, dt.date(2020, 2, 1), 30_000_000), (2, dt.date(2020, 2, 1), 7),
+    ]
