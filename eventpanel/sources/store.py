@@ -32,6 +32,12 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediates that the caller itself has written in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet; fails if ``path`` exists."""
     df.write.mode("errorifexists").parquet(path)
