@@ -16,7 +16,8 @@ are in different groups even then.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from eventpanel.llm.shingles import mix, text_shingles
 from eventpanel.operators.bounded import broadcast_if_small
 from eventpanel.operators.components import connected_components
-from eventpanel.sources.store import materialize
+from eventpanel.sources.store import materialize, remove_own_folder
 from eventpanel.sources.tables import new_run_dir
 
 #: Documents are linked from this similarity on, in hundredths.
@@ -132,22 +133,24 @@ def _likely(pairs: DataFrame, least: int) -> DataFrame:
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-def _open_shingles(spark: SparkSession, rows: DataFrame, links: DataFrame) -> DataFrame:
+def _open_shingles(keep: Callable[[DataFrame], DataFrame], rows: DataFrame, links: DataFrame) -> DataFrame:
     """``rows`` with their ``group``, of those shingles whose documents ``links`` leave in different groups."""
     linked = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
-    groups = materialize(spark, connected_components(linked, links, src="a", dst="b"), new_run_dir(spark, "groups"))
+    groups = keep(connected_components(linked, links, src="a", dst="b"))
     grouped = rows.withColumn("id", F.col("own.id")).join(groups, "id", "left")
     grouped = grouped.select("shingle", "own", F.coalesce("component", "id").alias("group"))
     several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    return materialize(spark, grouped.join(several.select("shingle"), "shingle", "left_semi"), new_run_dir(spark, "open_shingles"))
+    return keep(grouped.join(several.select("shingle"), "shingle", "left_semi"))
 
 
-def linked_pairs(spark: SparkSession, documents: DataFrame, signed: DataFrame, met: DataFrame, words: int, least: int) -> DataFrame:
-    """Those pairs ``(a, b)`` of ``met`` whose whole sets are similar enough."""
+def linked_pairs(
+    keep: Callable[[DataFrame], DataFrame], documents: DataFrame, signed: DataFrame, met: DataFrame, words: int, least: int
+) -> DataFrame:
+    """Those pairs ``(a, b)`` of ``met`` whose whole sets are similar enough; ``keep`` writes a table and reads it back."""
     spread = lambda side: signed.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("spread").alias(f"spread_{side}"))
     shared = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     likely = met.join(spread("a"), "a").join(spread("b"), "b").where(_may_link(F.col("n_a"), F.col("n_b"), shared, least))
-    likely = materialize(spark, likely.select("a", "b", "n_a", "n_b"), new_run_dir(spark, "likely_pairs"))
+    likely = keep(likely.select("a", "b", "n_a", "n_b"))
     needed = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +163,7 @@ def linked_pairs(spark: SparkSession, documents: DataFrame, signed: DataFrame, m
 
     kind = documents.schema["id"].dataType.simpleString()
     texts = documents.join(broadcast_if_small(needed, MOST_SENT_IDS), "id", "left_semi")
-    sets = materialize(spark, texts.mapInArrow(whole, f"id {kind}, shingles array<long>"), new_run_dir(spark, "shingle_sets"))
+    sets = keep(texts.mapInArrow(whole, f"id {kind}, shingles array<long>"))
     one, other = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     both = likely.join(one, "a").join(other, "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -182,11 +185,13 @@ def near_duplicate_groups(
     nothing.  Rows that share an id count as one document in links; a row
     without an id takes the group of an equal text, or null.
     """
+    work, number = new_run_dir(spark, "near_duplicates"), numbers()
+    keep = lambda table: materialize(spark, table, f"{work}/{next(number)}")
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
     frequencies = shingle_frequencies(texts.select("text"), words)
-    signed = materialize(spark, signatures(texts, frequencies, words, least), new_run_dir(spark, "signatures"))
+    signed = keep(signatures(texts, frequencies, words, least))
     classes = signed.where("n > 0").groupBy("key", "key2", "n").agg(F.min("id").alias("first"))
-    classes = materialize(spark, classes, new_run_dir(spark, "equal_sets"))
+    classes = keep(classes)
 
     # The rows of a shingle; one that a single document has drops out.  The leader is the document with the fewest
     # rarer shingles: an original rather than its copies, each of which has rare ones of its own.
@@ -196,20 +201,20 @@ def near_duplicate_groups(
     own = F.struct("id", "n", "pos")
     met = rows.select("shingle", own.alias("own"), F.first(own).over(order).alias("leader"), F.lead("id").over(order).alias("following"))
     met = met.where("own.id != leader.id or following is not null").drop("following")
-    met = materialize(spark, met, new_run_dir(spark, "shared_shingles"))
-    compare = lambda pairs: linked_pairs(spark, texts, signed, _likely(pairs, least), words, least)
+    met = keep(met)
+    compare = lambda pairs: linked_pairs(keep, texts, signed, _likely(pairs, least), words, least)
     links = compare(met.select(F.col("own").alias("x"), F.col("leader").alias("y")))
-    links = materialize(spark, links, new_run_dir(spark, "leader_links"))
+    links = keep(links)
 
-    still_open = _open_shingles(spark, met.select("shingle", "own"), links)
+    still_open = _open_shingles(keep, met.select("shingle", "own"), links)
     member = F.min_by("own", F.xxhash64("shingle", "own.id")).alias("member")
     largest = still_open.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("size"), member).groupBy("shingle")
     largest = largest.agg(F.max_by(F.struct("group", "member"), F.struct("size", "group")).alias("largest"))
     strangers = still_open.join(largest, "shingle").where("group != largest.group")
     more = compare(strangers.select(F.col("own").alias("x"), F.col("largest.member").alias("y")))
-    links = materialize(spark, links.unionByName(more), new_run_dir(spark, "group_links"))
+    links = keep(links.unionByName(more))
 
-    still_open = _open_shingles(spark, still_open.select("shingle", "own"), links)
+    still_open = _open_shingles(keep, still_open.select("shingle", "own"), links)
     # The smaller set of a pair needs an even shorter prefix: what it must share with a larger one is more.
     larger = still_open.select("shingle", F.col("own").alias("x"), F.col("group").alias("group_x"))
     smaller = still_open.select("shingle", F.col("own").alias("y"), F.col("group").alias("group_y"))
@@ -221,4 +226,7 @@ def near_duplicate_groups(
     groups = connected_components(firsts, links, src="a", dst="b").withColumnRenamed("id", "first")
     found = classes.join(groups, "first").select("key", "key2", "n", "component")
     named = signed.select("id", "n", "key", "key2").join(found, ["key", "key2", "n"], "left")
-    return named.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    named = named.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    result = materialize(spark, named, new_run_dir(spark, "near_duplicate_groups"))
+    remove_own_folder(spark, work)
+    return result

@@ -19,8 +19,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-#: Pieces kept by a lookup, some 200 MB; beyond that it starts anew.
-MOST_PIECES = 1_000_000
+#: Pieces kept by a lookup, some 80 MB; beyond that it starts anew.
+MOST_PIECES = 400_000
 #: Longer pieces are encoded each time and not kept.
 LONGEST_KEPT = 100
 #: Latin letters and signs without combining marks; sigma, special names and rarer scripts are left to the library.
