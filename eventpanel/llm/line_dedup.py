@@ -121,7 +121,8 @@ def keep_bitmaps(
     A line goes if its key occurs in at least ``least_documents`` documents;
     with ``keep_first``, its first occurrence by document hash and position stays.  Equal rows count as one document.
     """
-    lines = line_hashes(documents, id_column, text_column, least_chars)
+    # Written first, since range partitioning reads its input twice.
+    lines = materialize(spark, line_hashes(documents, id_column, text_column, least_chars), new_run_dir(spark, "line_hashes"))
     lines = lines.repartitionByRange("hash", "doc").sortWithinPartitions("hash", "doc", "pos")
     found = lines.withColumn("part", F.spark_partition_id()).mapInArrow(
         lambda batches: scan_sorted(batches, least_documents),
