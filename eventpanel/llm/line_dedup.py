@@ -158,7 +158,8 @@ def dedup_lines(spark: SparkSession, documents: DataFrame, id_column: str = "doc
         F.struct(*[documents[c] for c in documents.columns]).alias("row"),
         F.xxhash64(documents[id_column], documents[text_column]).alias("doc"),
     )
-    joined = rows.join(maps, "doc", "left").select("row", "keep")
+    # The bitmaps grow with the documents, so they are never sent whole to every task.
+    joined = rows.join(maps.hint("merge"), "doc", "left").select("row", "keep")
     at = documents.columns.index(text_column)
 
     def applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
