@@ -15,7 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.plans import align, episodes, export, news, panel, returns
+from eventpanel.plans import align, episodes, export, news, panel, releases, returns
+from eventpanel.sources.deliveries import read_delivered, read_screen_shares
 from eventpanel.sources.store import materialize, write_parquet, write_split
 from eventpanel.sources.tables import check_schema, new_run_dir, read_table
 
@@ -124,6 +125,20 @@ class Study:
         return self.keep(ar, "abnormal")
 
 
+class DeliveredStudy(Study):
+    """A study whose conflict years, arms screen and news coverage come from delivered workbooks."""
+
+    @cached_property
+    def delivered(self) -> dict[str, DataFrame]:
+        return {
+            name: materialize(self.spark, read_delivered(self.spark, self.data_dir, name), f"{self.run_dir}/{name}")
+            for name in ("conflict_years", "company_screen", "news_coverage")
+        }
+
+    def raw(self, name: str) -> DataFrame:
+        return self.delivered[name] if name in self.delivered else super().raw(name)
+
+
 # Intermediates read twice by the abnormal-return jobs: the panel (returns,
 # event panel, windows), the aligned episodes (event panel, windows) and both
 # return series (model fits, abnormal returns).
@@ -461,6 +476,12 @@ def index_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(spark, data_dir, "index_daily_returns").index_returns
 
 
+def arms_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return of each market's arms makers as one portfolio weighted by market value."""
+    s = _study(spark, data_dir, "arms_portfolio_returns", reuse=("panel",))
+    return returns.arms_portfolio_returns(s.panel, s.company_returns)
+
+
 def extreme_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker-days with a return beyond 50% either way."""
     return returns.extreme_price_moves(_study(spark, data_dir, "extreme_price_moves").panel)
@@ -528,6 +549,32 @@ def sampled_company_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.sampled_company_days(_study(spark, data_dir, "sampled_company_days").panel)
 
 
+# --- Delivered workbooks ------------------------------------------------------
+
+
+def ingest_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arms screen as delivered in workbooks, with the share of arms sales as a number."""
+    return read_screen_shares(spark, data_dir)
+
+
+def study_panel_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the event panel of the delivered workbooks, with each day's news coverage.
+
+    The three tables read from the workbooks are written beside the panel.
+    """
+    s = DeliveredStudy(spark, data_dir, "study_panel_from_workbooks", reuse=("panel",))
+    return materialize(spark, releases.with_daily_coverage(s.event_panel, s.coverage), f"{s.run_dir}/study_panel")
+
+
+def release_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes that the delivered release adds, drops or changes, and the panel rows each one has."""
+    s = _study(spark, data_dir, "release_revision_impact", reuse=("panel", "episodes"))
+    years = read_delivered(spark, data_dir, "conflict_years")
+    revised = materialize(spark, episodes.build_episodes(years), f"{s.run_dir}/revised_episodes")
+    revised_panel = align.event_panel(s.panel, align.align_episodes(revised, s.markets, s.calendar))
+    return releases.revision_impact(s.episodes, revised, s.event_panel, revised_panel)
+
+
 # --- Export -------------------------------------------------------------------
 
 

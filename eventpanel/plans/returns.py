@@ -52,6 +52,33 @@ def company_daily_returns(panel: DataFrame) -> DataFrame:
     return company_price_returns(panel).select("company_ticker", "trading_date", "prev_date", "company_return")
 
 
+def arms_portfolio_returns(panel: DataFrame, company_returns: DataFrame) -> DataFrame:
+    """Daily return of each market's companies, weighted by market value and plain.
+
+    A company's weight is its market value on the day its return starts from.
+    Companies without one positive value on that day are left out.
+    """
+    value = F.col("company_market_cap")
+    days = (
+        panel.where(F.col("country").isNotNull())
+        .groupBy("country", "company_ticker", "trading_date")
+        .agg(F.min(value).alias("__least"), F.max(value).alias("weight"))
+    )
+    weights = days.where((F.col("__least") == F.col("weight")) & (F.col("weight") > 0)).select(
+        "country", "company_ticker", F.col("trading_date").alias("prev_date"), "weight"
+    )
+    members = (
+        days.select("country", "company_ticker", "trading_date")
+        .join(company_returns.where(F.col("company_return").isNotNull()), ["company_ticker", "trading_date"])
+        .join(weights, ["country", "company_ticker", "prev_date"])
+    )
+    return members.groupBy("country", "trading_date").agg(
+        F.count("*").alias("companies"),
+        (F.sum(F.col("weight") * F.col("company_return")) / F.sum("weight")).alias("portfolio_return"),
+        F.avg("company_return").alias("equal_return"),
+    )
+
+
 def extreme_price_moves(panel: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Ticker-days whose return exceeds ``threshold`` in absolute value."""
     return company_price_returns(panel).where(F.abs("company_return") > threshold).select(

@@ -143,7 +143,20 @@ def read_workbooks(
     null_tokens: Sequence[str] = (),
     header_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Rows of one sheet of every ``*.xlsx`` workbook under ``path``, typed by ``schema``.
+    """Rows of one sheet of every ``*.xlsx`` workbook under ``path``, as ``read_sheets`` gives them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
+    return read_sheets(files, schema, sheet, skip_rows, null_tokens, header_names)
+
+
+def read_sheets(
+    files: DataFrame,
+    schema: T.StructType,
+    sheet: str | int = 0,
+    skip_rows: int = 0,
+    null_tokens: Sequence[str] = (),
+    header_names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rows of one sheet of every workbook in ``files`` (``path``, ``content``), typed by ``schema``.
 
     ``sheet`` is a sheet name or a 0-based position; ``skip_rows`` title rows
     are skipped and the next row is the header.  ``header_names`` maps a
@@ -156,7 +169,6 @@ def read_workbooks(
     text_schema = T.StructType(
         [T.StructField(SOURCE_FILE, T.StringType())] + [T.StructField(n, T.StringType()) for n in raw_names]
     )
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
     text = files.select("path", "content").mapInPandas(_decoder(raw_names, sheet, skip_rows), text_schema)
     typed = [F.col(SOURCE_FILE)]
     for field, raw in zip(schema, raw_names):
