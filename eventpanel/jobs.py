@@ -532,6 +532,21 @@ def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.car_by_news_spike(cars, news.unofficial_onsets(s.coverage))
 
 
+def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether shares react when news coverage first spikes or only at the official onset."""
+    s = _study(spark, data_dir, "news_spike_vs_official_reaction", reuse=("episodes", "fits", *RETURN_INPUTS))
+    onsets = news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles))
+    return returns.news_spike_vs_official_reaction(
+        s.event_panel,
+        returns.cumulative_abnormal_returns(s.abnormal),
+        s.fits,
+        news.spike_onsets_aligned(onsets, s.markets, s.calendar),
+        s.panel,
+        s.company_returns,
+        s.index_returns,
+    )
+
+
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
     s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))

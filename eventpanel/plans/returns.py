@@ -329,6 +329,59 @@ def car_by_news_spike(cars: DataFrame, onsets: DataFrame, multiplier: float = 1.
     )
 
 
+def news_spike_vs_official_reaction(
+    events: DataFrame,
+    cars: DataFrame,
+    fits: DataFrame,
+    spikes: DataFrame,
+    panel: DataFrame,
+    company_returns: DataFrame,
+    index_returns: DataFrame,
+) -> DataFrame:
+    """Per spike multiplier, abnormal returns around the first news spike against those around the official onset.
+
+    Both sides span three days and use the market model of the official
+    event.  A pair needs a spike before the event day on which the company traded.
+    """
+    keys = ["conflict_episode_id", "zero_episode", "company_ticker", "index_name"]
+    official = (
+        events.where(F.col("conflict_episode_id").isNotNull() & F.col("index_name").isNotNull())
+        .select(*keys, "country", F.col("trading_date").alias("event_date"))
+        .distinct()
+        .join(cars.where(F.col("car_m1_p1").isNotNull()).select(*keys, "car_m1_p1"), keys)
+        .join(fits.select(*keys, "alpha", "beta"), keys)
+    )
+    traded = panel.select("company_ticker", F.col("trading_date").alias("spike_date")).dropna().distinct()
+    w = Window.partitionBy("company_ticker").orderBy("spike_date")
+    around = F.array_compact(F.array(F.lag("spike_date").over(w), "spike_date", F.lead("spike_date").over(w)))
+    news_days = (
+        official.join(
+            spikes.select("conflict_episode_id", "country", "multiplier", F.col("start_trading_date").alias("spike_date")),
+            ["conflict_episode_id", "country"],
+        )
+        .where(F.col("spike_date") < F.col("event_date"))
+        .join(traded.withColumn("days", around), ["company_ticker", "spike_date"])
+        .withColumn("trading_date", F.explode("days"))
+        .join(company_returns.select("company_ticker", "trading_date", "company_return"), ["company_ticker", "trading_date"])
+        .join(index_returns.select("index_name", "country", "trading_date", "index_return"), ["index_name", "country", "trading_date"])
+        .where(F.col("company_return").isNotNull() & F.col("index_return").isNotNull())
+    )
+    pairs = news_days.groupBy(*keys, "country", "multiplier").agg(
+        F.first("car_m1_p1").alias("official_car"),
+        F.sum(F.col("company_return") - (F.col("alpha") + F.col("beta") * F.col("index_return"))).alias("news_car"),
+    )
+    difference = F.col("news_car") - F.col("official_car")
+    compared = pairs.groupBy("multiplier").agg(
+        F.count("*").alias("pairs"),
+        F.avg("official_car").alias("mean_official"),
+        F.avg("news_car").alias("mean_news"),
+        F.avg(difference).alias("mean_difference"),
+        F.stddev_samp(difference).alias("sd_difference"),
+    )
+    t_stat = F.col("mean_difference") / (F.col("sd_difference") / F.sqrt("pairs"))
+    return compared.withColumn("t_stat", F.when(F.col("sd_difference") > 0, t_stat))
+
+
 def market_event_returns(aligned: DataFrame, index_returns: DataFrame) -> DataFrame:
     """Each market index's return on the trading day an episode lands there."""
     landed = aligned.where(F.col("start_trading_date").isNotNull()).select(
