@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.plans import align, episodes, export, news, panel, releases, returns
+from eventpanel.plans import align, episodes, export, news, panel, regression, releases, returns
 from eventpanel.sources.deliveries import read_delivered, read_screen_shares
 from eventpanel.sources.store import materialize, write_parquet, write_split
 from eventpanel.sources.tables import check_schema, new_run_dir, read_table
@@ -547,6 +547,13 @@ def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def return_drivers_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How index returns, conflict onsets and news coverage move arms makers' daily returns, per market index."""
+    s = _study(spark, data_dir, "return_drivers_regression", reuse=("panel",))
+    rows = regression.return_observations(s.event_panel, s.company_returns, s.index_returns, s.coverage)
+    return regression.return_drivers_regression(rows)
+
+
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
     s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))
