@@ -170,7 +170,7 @@ def zero_episode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_conflict_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the schema, set aside invalid conflict-years, write and return the typed rows."""
-    check_schema(spark, data_dir, "conflict_years")
+    check_schema(spark, data_dir, "conflict_years", episodes.USED_COLUMNS)
     s = _study(spark, data_dir, "ingest_conflict_years")
     return write_split(spark, episodes.ingest_conflict_years(s.raw("conflict_years")), s.run_dir)
 

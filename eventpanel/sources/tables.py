@@ -109,9 +109,11 @@ def _read_layout(spark: SparkSession, paths: str | list[str], name: str, null_to
     return text.select(*columns)
 
 
-def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+def check_schema(spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None) -> None:
     """Raise if the stored schema of ``name`` lacks a declared column or type.
 
+    With ``columns``, only those are checked, so that changes in unused ones do no harm.
+
     CSV text carries no types, so for a CSV delivery only the header names
     are checked; the types are enforced when the cells are cast.
     """
@@ -121,7 +123,10 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     else:
         stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
     problems = []
+    used = set(RAW_SCHEMAS[name].names if columns is None else columns)
     for field in RAW_SCHEMAS[name]:
+        if field.name not in used:
+            continue
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
         elif stored[field.name] is not None and stored[field.name] != field.dataType:

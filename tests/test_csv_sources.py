@@ -100,3 +100,12 @@ def test_typed_columns_parse_from_text(spark):
     assert row.conflict_id == 7 and row.year == 2010 and row.start_prec == 1
     assert row.start_date == dt.date(2009, 12, 30) and row.start_date2 == dt.date(2010, 1, 4)
     assert row.side_b is None and row.intensity_level is None
+
+
+def test_only_used_columns_are_checked(spark, tmp_path):
+    years = read_table(spark, data_dir("odd"), "conflict_years")
+    years.drop("gwno_loc").write.parquet(str(tmp_path / "unused" / "conflict_years.parquet"))
+    years.drop("region").write.parquet(str(tmp_path / "used" / "conflict_years.parquet"))
+    assert jobs.ingest_conflict_years(spark, str(tmp_path / "unused")).count() > 0
+    with pytest.raises(ValueError, match="missing column region"):
+        jobs.ingest_conflict_years(spark, str(tmp_path / "used"))
