@@ -25,8 +25,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten documents or more share; documents with nothing else left go."""
-    cleaned = dedup_lines(spark, docs).where("n_dropped = 0 or trim(row.text) != ''").select("row.*")
+    """Keep a line that ten different texts or more share in one of them alone; documents with nothing else left go.
+
+    Copies of a text count once and stay alike, so that the next stage finds them whole and keeps one.
+    """
+    cleaned = dedup_lines(spark, docs, id_column="text", keep_first=True).where("n_dropped = 0 or trim(row.text) != ''").select("row.*")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

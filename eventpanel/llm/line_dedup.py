@@ -119,10 +119,14 @@ def keep_bitmaps(
     """``(doc, keep)``: a bitmap of kept lines for each document that loses some.
 
     A line goes if its key occurs in at least ``least_documents`` documents;
-    with ``keep_first``, its first occurrence by document hash and position stays.  Equal rows count as one document.
+    with ``keep_first``, its first occurrence by document hash and position stays.  Equal rows count as one document,
+    and so do all copies of a text if ``id_column`` is the text itself.
     """
+    lines = line_hashes(documents, id_column, text_column, least_chars)
+    if keep_first:  # else the first occurrence would go with its repeats in equal rows
+        lines = lines.distinct()
     # Written first, since range partitioning reads its input twice.
-    lines = materialize(spark, line_hashes(documents, id_column, text_column, least_chars), new_run_dir(spark, "line_hashes"))
+    lines = materialize(spark, lines, new_run_dir(spark, "line_hashes"))
     lines = lines.repartitionByRange("hash", "doc").sortWithinPartitions("hash", "doc", "pos")
     found = lines.withColumn("part", F.spark_partition_id()).mapInArrow(
         lambda batches: scan_sorted(batches, least_documents),
