@@ -26,9 +26,10 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur au".split(),
     "es": "de la que el en y los se del las por un para con no una su al".split(),
 }
-#: A document may differ so far from its language, in characters and in common words.
+#: A document may differ so far from its language, in characters and in common words.  A text without any
+#: common word is about 0.33 from its language, and nearly all labelled good ones are nearer than 0.30.
 MOST_CHAR_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.60
+MOST_WORD_DISTANCE = 0.30
 #: Shorter documents are not judged by their characters, or by their common words.
 LEAST_CHARS = 40
 LEAST_WORDS = 50

@@ -19,7 +19,7 @@ from eventpanel.llm.line_dedup import dedup_lines
 from eventpanel.llm.mixing import mix_documents, schedule_mix, share_targets
 from eventpanel.llm.near_duplicates import near_duplicate_groups
 from eventpanel.llm.packing import best_fit_decreasing, pack_documents, word_vocabulary
-from eventpanel.llm.quality import document_features, judge_quality
+from eventpanel.llm.quality import COMMON_WORDS, document_features, judge_quality
 from eventpanel.llm.resharding import cheapest_flow, reshard, rewrite_affected
 from eventpanel.llm.token_counts import byte_vocabulary, chunked_count, count_tokens, offset_tokenizer
 
@@ -236,3 +236,13 @@ def test_chunks_are_joined_at_stable_places():
 def test_whole_texts_survive_hashing(spark, documents, rows):
     kept = {r.doc_id: r.h for r in dedup_lines(spark, documents, least_documents=10**6).select("row.doc_id", F.sha2("row.text", 256).alias("h")).collect()}
     assert kept == {r[0]: hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows}
+
+
+def test_long_texts_without_common_words_are_rejected(spark):
+    """Invented texts: prose with a third of common words, and lists of names alone."""
+    source = random.Random(5)
+    names = ["".join(source.choice("abcdefghijklmnoprstuw") for _ in range(6)) for _ in range(500)]
+    prose = [" ".join(source.choice(COMMON_WORDS["en"] if source.random() < 0.33 else names) for _ in range(200)) for _ in range(40)]
+    lists = [" ".join(source.sample(names, 60)) for _ in range(4)]
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + lists)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in judge_quality(spark, table).where("not kept").collect()} == {40, 41, 42, 43}
