@@ -5,12 +5,11 @@ of each document is placed, longest first, into the open window with the
 tightest room, which a segment tree over the possible rooms finds in a few
 steps.  Pieces are packed in groups of some thousands, each on its own; a
 group wastes about one window, so padding stays small while no task sees more
-than its group.
+than its group.  The token ids travel with their piece, as bytes.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.llm.tokens import id_bytes, piece_lookup, plain_pieces, vocabulary_text
-from eventpanel.sources.store import materialize
-from eventpanel.sources.tables import new_run_dir
 
 WINDOW = 2048
 #: The id that closes each document.
 END_ID = 1
-#: Pieces packed together; each group of them leaves about one window part empty.
-GROUP_PIECES = 20_000
+#: Documents, and bytes of their texts, packed together; each group of them leaves about one window part empty.
+GROUP_DOCUMENTS, GROUP_BYTES = 20_000, 32 << 20
+#: Pieces given back at a time, 8 KB each at most.
+BATCH_PIECES = 1000
 
 
 class OpenWindows:
@@ -81,13 +80,13 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, window: int, id_column: str, text_column: str) -> DataFrame:
-    """``(id, start, length, ids_crc32, doc_tokens)`` for each piece of each document."""
+    """``(id, start, length, ids, doc_tokens)`` for each piece of each document; ``ids`` are little-endian 32-bit numbers."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = piece_lookup(vocabulary, id_bytes)
         closing = END_ID.to_bytes(4, "little")
         for batch in batches:
-            rows, starts, lengths, sums, totals = [], [], [], [], []
+            rows, starts, lengths, parts, totals = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = b"".join(map(lookup.__getitem__, plain_pieces(text.as_py() or ""))) + closing
                 total = len(ids) // 4
@@ -96,16 +95,22 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int, id_column:
                     rows.append(row)
                     starts.append(start)
                     lengths.append(length)
-                    sums.append(zlib.crc32(ids[4 * start : 4 * (start + length)]))
+                    parts.append(ids[4 * start : 4 * (start + length)])
                     totals.append(total)
-            longs = [pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)]
+            columns = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(parts, pa.binary()), pa.array(totals, pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *longs], ["id", "start", "length", "ids_crc32", "doc_tokens"]
+                [batch.column(0).take(pa.array(rows, pa.int64())), *columns], ["id", "start", "length", "ids", "doc_tokens"]
             )
 
     kind = documents.schema[id_column].dataType.simpleString()
     rows = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
-    return rows.mapInArrow(pieces, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+    return rows.mapInArrow(pieces, f"id {kind}, start long, length long, ids binary, doc_tokens long")
+
+
+def _numbers(ids: pa.Array, lengths: pa.Array) -> pa.ListArray:
+    """Lists of ``lengths`` token ids from their bytes."""
+    values = np.frombuffer(b"".join(ids.to_pylist()), "<i4")
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths.to_pylist()]), pa.int32()), pa.array(values, pa.int32()))
 
 
 def pack_documents(
@@ -115,37 +120,51 @@ def pack_documents(
     window: int = WINDOW,
     id_column: str = "doc_id",
     text_column: str = "text",
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Place every token of every document in a window of ``window`` tokens.
 
     One row per piece: the document's id, ``start`` (its tokens before the
-    piece), ``length``, ``ids_crc32`` (of the little-endian 32-bit ids),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` (the place in the window,
-    without gaps).  A null or empty text holds its closing id alone.
-    Repeated rows and null ids are packed as documents of their own.
+    piece), ``length``, ``ids`` (its token ids; with ``as_bytes``, as
+    little-endian 32-bit numbers in one binary), ``doc_tokens``, ``sequence_id`` and ``offset`` (the place in the window, without gaps).
+    The pieces of a window follow each other, so its tokens are their ids
+    in a row.  A null or empty text holds its closing id alone.  Repeated
+    rows and null ids are packed as documents of their own.
     """
+    size = documents.select(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(documents[text_column])).alias("bytes")).first()
+    groups = max(1, size.rows // GROUP_DOCUMENTS, (size.bytes or 0) // GROUP_BYTES)
     found = token_pieces(documents, vocabulary, window, id_column, text_column)
-    found = materialize(spark, found, new_run_dir(spark, "pack_documents"))
-    groups = max(1, found.count() // GROUP_PIECES)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
+        filled = [b for b in batches if b.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled).combine_chunks()
+        filled.clear()
+        part = table["part"][0].as_py() << 32
         # Rows arrive in any order; a task that runs again must pack them alike.
-        table = table.sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("id", "ascending"), ("start", "ascending")])
-        place, offset = best_fit_decreasing(table["length"].to_numpy(), window)
-        table = table.append_column("sequence_id", pa.array(place + (table["part"][0].as_py() << 32)))
-        table = table.append_column("offset", pa.array(offset)).drop_columns(["part"])
-        yield from table.to_batches(max_chunksize=10_000)
+        lengths, turns = table["length"].to_numpy(), table["turn"].to_numpy()
+        order = np.lexsort((turns, -lengths))
+        place, offset = best_fit_decreasing(lengths[order], window)
+        along = np.lexsort((offset, place))
+        order, place, offset = order[along], place[along], offset[along]
+        for i in range(0, len(order), BATCH_PIECES):
+            now = slice(i, i + BATCH_PIECES)
+            rows = table.take(pa.array(order[now])).combine_chunks().to_batches()[0]
+            ids = rows["ids"] if as_bytes else _numbers(rows["ids"], rows["length"])
+            yield pa.RecordBatch.from_arrays(
+                [rows["id"], rows["start"], rows["length"], ids, rows["doc_tokens"], pa.array(place[now] + part), pa.array(offset[now])],
+                ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+            )
 
     kind = found.schema["id"].dataType.simpleString()
     return (
-        found.repartition(groups, F.xxhash64("id", "start", "ids_crc32"))
+        found.withColumn("turn", F.xxhash64("id", "start", "ids"))
+        .repartition(groups, "turn")
         .withColumn("part", F.spark_partition_id().cast("long"))
         .mapInArrow(
             packed,
-            f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
+            f"id {kind}, start long, length long, ids {'binary' if as_bytes else 'array<int>'}, doc_tokens long, sequence_id long, offset long",
         )
         .withColumnRenamed("id", id_column)
     )

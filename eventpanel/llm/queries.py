@@ -44,8 +44,9 @@ def shard_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens."""
-    return pack_documents(spark, _documents(spark, data_dir), word_vocabulary())
+    """Pack all documents into sequences of 2048 tokens; a checksum stands for the ids, as little-endian 32-bit numbers."""
+    packed = pack_documents(spark, _documents(spark, data_dir), word_vocabulary(), as_bytes=True)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

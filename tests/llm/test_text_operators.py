@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventpanel.llm import queries
 from eventpanel.llm.fingerprints import distance, near_pairs, simhash
 from eventpanel.llm.line_dedup import dedup_lines
 from eventpanel.llm.mixing import mix_documents, schedule_mix, share_targets
@@ -121,7 +122,7 @@ def test_packing_holds_every_token_once(spark, documents, rows):
     pieces, windows = defaultdict(int), defaultdict(list)
     for p in pack_documents(spark, documents, word_vocabulary()).collect():
         part = ids[p.doc_id][p.start : p.start + p.length]
-        assert p.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes()) and p.doc_tokens == len(ids[p.doc_id])
+        assert p.ids == part and p.doc_tokens == len(ids[p.doc_id])
         pieces[p.doc_id] += len(part)
         windows[p.sequence_id].append((p.offset, p.length))
     assert pieces == {i: len(x) for i, x in ids.items()}
@@ -131,6 +132,14 @@ def test_packing_holds_every_token_once(spark, documents, rows):
         assert sum(n for _, n in window) <= 2048
 
 
+def test_packed_figures_have_a_checksum_of_each_pieces_ids(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    whole = {(p.doc_id, p.start): zlib.crc32(np.array(p.ids, "<u4").tobytes()) for p in pack_documents(spark, documents, word_vocabulary()).collect()}
+    figures = queries.pack_sequences(spark, str(tmp_path))
+    assert figures.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert {(p.doc_id, p.start): p.ids_crc32 for p in figures.collect()} == whole
+
+
 def test_simhash_depends_on_words_and_finds_all_near_pairs(spark, documents, rows):
     found = simhash(documents)
     prints = {r.doc_id: r.fingerprint for r in found.collect()}
