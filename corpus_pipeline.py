@@ -18,10 +18,16 @@ from eventpanel.sources.store import materialize
 from eventpanel.sources.tables import new_run_dir, table_path
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of the whole row: never null, and the same for repeated rows alone."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    kept = judge_quality(spark, docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop the documents that the quality rules reject.  Rows without an id or with a repeated one are judged like any other."""
+    keyed = _with_row_key(docs)
+    kept = judge_quality(spark, keyed, id_column="row_key").where("kept").select("row_key").distinct()
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +40,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the least id."""
-    firsts = near_duplicate_groups(spark, docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the least id.
+
+    One without an id stays if no other of its group has one; of repeated rows one stays.
+    """
+    keyed = _with_row_key(docs)
+    groups = near_duplicate_groups(spark, keyed, id_column="row_key").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    firsts = keyed.select("row_key", "doc_id").distinct().join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(firsts.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

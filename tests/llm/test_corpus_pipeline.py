@@ -15,3 +15,12 @@ def test_one_of_many_copies_survives_whole(spark):
     left = [r.text for r in corpus_pipeline.keep_one_of_each_group(spark, cleaned, "").collect()]
     assert left.count(copied) == left.count(texts[-1]) == 1 and len(left) == 14
     assert sum("shared line" in t for t in left) == 1
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_go(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, text("a")), (None, text("b")), (4, text("c")), (4, text("c")), (4, text("d")), (3, text("e")), (2, text("e")), (None, text("e"))]
+    documents = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA)
+    assert corpus_pipeline.keep_good_documents(spark, documents, "").count() == len(rows)
+    left = corpus_pipeline.keep_one_of_each_group(spark, documents, "").collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [(text("a"), None), (text("b"), None), (text("c"), 4), (text("d"), 4), (text("e"), 2)]
