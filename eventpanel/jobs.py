@@ -600,8 +600,12 @@ def release_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Export -------------------------------------------------------------------
 
 
-def export_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four study tables as delimited text folders; return their row counts."""
+def export_study_tables(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the four study tables as delimited text folders; return their row counts.
+
+    With a ``target_dir``, a rerun after a stop keeps the tables that are
+    already there; by default each run writes to a new folder.
+    """
     for name in ("conflict_years", "company_screen", "quotes_domestic", "quotes_foreign", "index_quotes", "news_coverage"):
         check_schema(spark, data_dir, name)
     s = _study(spark, data_dir, "export_study_tables", reuse=("episodes", "panel"))
@@ -611,7 +615,7 @@ def export_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_panel": s.event_panel,
         "news_panel": news.news_panel(s.panel, s.coverage),
     }
-    return export.write_study_tables(spark, tables, f"{s.run_dir}/export")
+    return export.write_study_tables(spark, tables, target_dir or f"{s.run_dir}/export", resume=target_dir is not None)
 
 
 def ordered_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
