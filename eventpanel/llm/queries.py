@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpanel.llm.collocations import mine_collocations
+from eventpanel.llm.hard_negatives import mine_hard_negatives, whole_steps
+from eventpanel.llm.licenses import scan_licenses
 from eventpanel.llm.line_dedup import dedup_lines
 from eventpanel.llm.main_text import extract_main_text
 from eventpanel.llm.mixing import schedule_mix
@@ -90,3 +93,25 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1024 tokens."""
     counted = count_tokens(_documents(spark, data_dir), byte_vocabulary())
     return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return mine_collocations(spark, _documents(spark, data_dir))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh has the next label, so that labels and closeness disagree."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = embeddings.select(F.col("vec_id").alias("id"), label.alias("label"), whole_steps(F.col("embedding")).alias("vector"))
+    return mine_hard_negatives(spark, vectors, F.col("id") % 50 == 0)
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or states."""
+    found = scan_licenses(_documents(spark, data_dir))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
