@@ -135,10 +135,15 @@ def rewrite_affected(spark: SparkSession, resharded: DataFrame, path: str) -> li
     """Write the shards that gain or lose rows as ``shard=<n>`` folders under ``path``; return their numbers.
 
     The other shards keep their files.  ``path`` must be a new folder, so
-    readers of the old shards are not disturbed.
+    readers of the old shards are not disturbed.  If the documents have a
+    column ``shard`` themselves, the folders are named ``shard_=<n>``.
     """
+    own = {c.lower() for c in resharded.schema["row"].dataType.names}
+    folder = "shard"
+    while folder in own:
+        folder += "_"
     moved = resharded.where("old_shard != shard").select("old_shard", "shard").distinct().collect()
     affected = sorted({r.old_shard for r in moved} | {r.shard for r in moved})
-    changed = resharded.where(F.col("shard").isin(affected)).select("row.*", F.col("shard").alias("new_shard"))
-    changed.withColumnRenamed("new_shard", "shard").write.partitionBy("shard").parquet(path)
+    changed = resharded.where(F.col("shard").isin(affected)).select("row.*", F.col("shard").alias(folder))
+    changed.write.partitionBy(folder).parquet(path)
     return affected

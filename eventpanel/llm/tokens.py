@@ -69,8 +69,8 @@ class PieceLookup(dict):
         return [t.id for w in words for t in self.merge(w.encode().decode("latin-1").translate(BYTE_LETTERS))]
 
     def __missing__(self, piece: str) -> object:
-        if piece[-1:] in (".", ",") and piece[-2:-1].isalnum():
-            value = self[piece[:-1]] + self[piece[-1]]  # a word's tokens end before a full stop or comma
+        if piece[-1:] in (".", ",") and piece[-2:-1].isalnum() and piece.isascii():
+            value = self[piece[:-1]] + self[piece[-1]]  # an ASCII word's tokens end before a full stop or comma
         else:
             value = self.value(self.ids(piece))
         if len(piece) <= LONGEST_KEPT:

@@ -23,6 +23,7 @@ from eventpanel.llm.packing import best_fit_decreasing, pack_documents, word_voc
 from eventpanel.llm.quality import COMMON_WORDS, document_features, judge_quality
 from eventpanel.llm.resharding import cheapest_flow, reshard, rewrite_affected
 from eventpanel.llm.token_counts import byte_vocabulary, chunked_count, count_tokens, offset_tokenizer
+from eventpanel.llm.tokens import piece_lookup, plain_pieces, spaced_pieces, tokenizer_of, vocabulary_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row string"
@@ -255,3 +256,23 @@ def test_long_texts_without_common_words_are_rejected(spark):
     lists = [" ".join(source.sample(names, 60)) for _ in range(4)]
     table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + lists)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in judge_quality(spark, table).where("not kept").collect()} == {40, 41, 42, 43}
+
+
+@pytest.mark.parametrize(("name", "cut"), [("word_bpe_49k.json", plain_pieces), ("byte_bpe_50k.json", spaced_pieces)])
+def test_pieces_have_the_librarys_tokens(name, cut):
+    rng = random.Random(1)
+    signs = [*"İIiıK\u0307\u0301éÉßaBz1².,'-’ñσΣﬁ漢😀!Ts\xad\x1c\tǄ", "."]
+    vocabulary = vocabulary_text(name)
+    lookup, tokenizer = piece_lookup(vocabulary, list), tokenizer_of(vocabulary)
+    for _ in range(50_000):
+        text = "".join(rng.choice(signs) for _ in range(rng.randrange(1, 9))) + rng.choice(["", ".", ",", " ", "., x"])
+        assert [i for piece in cut(text) if piece for i in lookup[piece]] == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_rewritten_shards_keep_a_column_named_shard(spark, documents, tmp_path):
+    named = documents.withColumn("shard", F.lit("own"))
+    placed = reshard(spark, named, F.lit(0), [1.0, 1.0])
+    assert rewrite_affected(spark, placed, str(tmp_path / "new")) == [0, 1]
+    written = spark.read.parquet(str(tmp_path / "new"))
+    assert written.where("shard = 'own'").count() == documents.count()
+    assert written.select("shard_").distinct().count() == 2
