@@ -29,7 +29,7 @@ DEPTH = 5
 #: No phrase goes on beyond one of these characters; words are parted by spaces and tabs.
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 #: Texts are cut in runs of about this many bytes.
-RUN_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
 #: Suffixes that a group may hold, some 50 bytes each.
 GROUP_SUFFIXES = 1_000_000
 #: Every so many suffixes one is looked at to see which prefixes are too frequent for a group.
@@ -42,6 +42,7 @@ MARK_BITS = 26
 PARTS = 256
 #: A suffix as it is sent to its group: its words' hashes, 0 behind its end, and how often it was found.
 SUFFIX = np.dtype([("words", np.uint64, DEPTH), ("n", np.uint32), ("whole", np.uint8)])
+CODEC = "zstd"
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
@@ -133,8 +134,22 @@ def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
 
 
+def _pack(suffixes: np.ndarray) -> bytes:
+    """Suffixes column by column, compressed: near ones share their first words."""
+    columns = [suffixes["words"].T, suffixes["n"], suffixes["whole"]]
+    return pa.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), CODEC, asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, n: int) -> np.ndarray:
+    data, suffixes = pa.decompress(packed, n * SUFFIX.itemsize, CODEC), np.zeros(n, SUFFIX)
+    suffixes["words"] = np.frombuffer(data, np.uint64, n * DEPTH).reshape(DEPTH, n).T
+    suffixes["n"] = np.frombuffer(data, np.uint32, n, 8 * n * DEPTH)
+    suffixes["whole"] = np.frombuffer(data, np.uint8, n, (8 * DEPTH + 4) * n)
+    return suffixes
+
+
 def shared_suffixes(texts: DataFrame, marks: np.ndarray, large: np.ndarray, groups: int) -> DataFrame:
-    """All suffixes of two words or more, cut before the first word that is surely rare, by group: ``group, suffixes``.
+    """All suffixes of two words or more, cut before the first word that is surely rare, by group: ``group, size, suffixes``.
 
     ``large`` has the hashes of prefixes too frequent for one group, sorted.
     The shortest prefix that isn't decides the group; nodes of fewer words
@@ -166,10 +181,11 @@ def shared_suffixes(texts: DataFrame, marks: np.ndarray, large: np.ndarray, grou
             group = (prefixes[np.arange(len(first)), found["whole"] - 1] % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
             limits = np.flatnonzero(np.diff(group[order], prepend=-1))
-            parts = [found[part].tobytes() for part in np.split(order, limits[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(group[order][limits]), pa.array(parts, pa.binary())], ["group", "suffixes"])
+            parts = np.split(order, limits[1:])
+            packed = pa.array([_pack(found[part]) for part in parts], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(group[order][limits]), pa.array(list(map(len, parts)), pa.int32()), packed], ["group", "size", "suffixes"])
 
-    return texts.mapInArrow(cut, "group int, suffixes binary")
+    return texts.mapInArrow(cut, "group int, size int, suffixes binary")
 
 
 def subtree_counts(suffixes: DataFrame, least: int) -> DataFrame:
@@ -181,7 +197,7 @@ def subtree_counts(suffixes: DataFrame, least: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.frombuffer(part.as_buffer(), SUFFIX) for batch in batches for part in batch.column(1)]
+        parts = [_unpack(part.as_buffer(), n.as_py()) for batch in batches for n, part in zip(batch.column(1), batch.column(2))]
         if not parts:
             return
         leaves = np.concatenate(parts)
