@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.plans import align, episodes, export, news, panel, regression, releases, returns
+from eventpanel.plans import align, company_names, episodes, export, intervals, news, panel, regression, releases, returns
 from eventpanel.sources.deliveries import read_delivered, read_screen_shares
 from eventpanel.sources.store import materialize, write_parquet, write_split
 from eventpanel.sources.tables import check_schema, new_run_dir, read_table
@@ -267,6 +267,16 @@ def screen_names_without_quotes(spark: SparkSession, data_dir: str) -> DataFrame
     return panel.screen_names_without_quotes(s.raw("company_screen"), s.raw("quotes_domestic"), s.raw("quotes_foreign"))
 
 
+def company_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted names within two edits of screen names that match no quote exactly."""
+    s = _study(spark, data_dir, "company_name_matches")
+    screen, feeds = s.raw("company_screen"), (s.raw("quotes_domestic"), s.raw("quotes_foreign"))
+    quoted = panel.stack_quote_feeds(*[f.select("company_name") for f in feeds]).distinct()
+    return company_names.company_name_matches(
+        panel.screen_names_without_quotes(screen, *feeds), quoted.join(screen, "company_name", "left_anti"), s.quotes
+    )
+
+
 def duplicate_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker-days quoted more than once across both feeds."""
     return panel.duplicate_quote_rows(_study(spark, data_dir, "duplicate_quote_rows").quotes)
@@ -340,6 +350,11 @@ def overlapping_event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.overlapping_event_clusters(_study(spark, data_dir, "overlapping_event_clusters", reuse=("panel",)).aligned)
 
 
+def confounded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of episodes whose event windows overlap for the same company."""
+    return align.confounded_events(_study(spark, data_dir, "confounded_events", reuse=("panel",)).event_windows)
+
+
 def company_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes landing on each ticker's trading days."""
     return align.company_event_counts(_study(spark, data_dir, "company_event_counts", reuse=("panel",)).event_panel)
@@ -554,6 +569,20 @@ def return_drivers_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.return_drivers_regression(rows)
 
 
+def pooled_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How market returns, onsets and news move arms makers' returns in all markets, with errors clustered by company and day."""
+    s = _study(spark, data_dir, "pooled_return_regression", reuse=("panel",))
+    rows = regression.pooled_observations(s.event_panel, s.company_returns, s.index_returns, s.coverage)
+    return regression.pooled_return_regression(materialize(spark, rows, f"{s.run_dir}/observations"))
+
+
+def onset_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cumulative abnormal returns around onsets with bootstrap intervals that resample onset days."""
+    s = _study(spark, data_dir, "onset_return_intervals", reuse=("episodes", *RETURN_INPUTS))
+    cars = materialize(spark, returns.cumulative_abnormal_returns(s.abnormal), f"{s.run_dir}/cars")
+    return intervals.onset_return_intervals(cars, s.episodes)
+
+
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
     s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))

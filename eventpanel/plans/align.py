@@ -160,3 +160,32 @@ def company_event_counts(events: DataFrame) -> DataFrame:
         ).alias("international"),
     )
 
+
+
+def confounded_events(windows: DataFrame, bin_days: int = 32) -> DataFrame:
+    """Pairs of episodes whose event windows share days for the same company, each pair once.
+
+    ``windows`` has a row for each day of each window (``event_window_panel``).
+    A company's windows meet in bins of ``bin_days`` days, a few for each
+    window, instead of on every day; a pair counts in its first common bin.
+    """
+    known = windows.where("conflict_episode_id is not null and trading_date is not null")
+    days = known.groupBy("company_ticker", "conflict_episode_id").agg(F.array_sort(F.collect_set("trading_date")).alias("days"))
+    bins = F.array_distinct(F.transform("days", lambda d: F.floor(F.unix_date(d) / bin_days)))
+    binned = days.withColumn("bins", bins).withColumn("bin", F.explode("bins"))
+    side = lambda n: binned.select(
+        "company_ticker", "bin", F.col("conflict_episode_id").alias(f"episode_{n}"), F.col("days").alias(f"days_{n}"), F.col("bins").alias(f"bins_{n}")
+    )
+    met = side(1).join(side(2), ["company_ticker", "bin"]).where("episode_1 < episode_2")
+    met = met.where(F.col("bin") == F.array_min(F.array_intersect("bins_1", "bins_2")))
+    shared = met.withColumn("shared", F.array_intersect("days_1", "days_2")).where(F.size("shared") > 0)
+    conflict = lambda n: F.substring_index(f"episode_{n}", "_", 1)
+    return shared.select(
+        "company_ticker",
+        "episode_1",
+        "episode_2",
+        F.size("shared").cast("long").alias("shared_days"),
+        F.array_min("shared").alias("first_shared_day"),
+        F.array_max("shared").alias("last_shared_day"),
+        (conflict(1) == conflict(2)).alias("same_conflict"),
+    )
