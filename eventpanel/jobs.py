@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpanel.plans import align, company_names, episodes, export, intervals, news, panel, regression, releases, returns
-from eventpanel.sources.deliveries import read_delivered, read_screen_shares
+from eventpanel.sources.deliveries import read_delivered, read_delivered_periods, read_screen_shares
 from eventpanel.sources.store import materialize, write_parquet, write_split
 from eventpanel.sources.tables import check_schema, new_run_dir, read_table
 
@@ -617,6 +617,13 @@ def study_panel_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, releases.with_daily_coverage(s.event_panel, s.coverage), f"{s.run_dir}/study_panel")
 
 
+def episode_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the episodes as they were known at any time, from all deliveries of the conflict years."""
+    run_dir = new_run_dir(spark, "episode_release_history")
+    years = materialize(spark, read_delivered_periods(spark, data_dir, "conflict_years"), f"{run_dir}/conflict_years")
+    return materialize(spark, releases.episode_history(years), f"{run_dir}/history")
+
+
 def release_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes that the delivered release adds, drops or changes, and the panel rows each one has."""
     s = _study(spark, data_dir, "release_revision_impact", reuse=("panel", "episodes"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventpanel.functions import episode_key
+from eventpanel.plans.episodes import EPISODE_COLUMNS, build_episodes
+
 # What ``with_daily_coverage`` returns, over tables event_panel and news_coverage.
 DAILY_COVERAGE_SQL = """
 SELECT e.*, coalesce(n.news_episodes, 0) AS news_episodes, coalesce(n.media_coverage, 0) AS media_coverage
@@ -79,3 +82,28 @@ def revision_impact(current: DataFrame, revised: DataFrame, current_panel: DataF
         .join(panel_rows(revised_panel, "new_rows"), "conflict_episode_id", "left")
         .fillna(0, ["current_rows", "new_rows"])
     )
+
+
+def episode_history(years: DataFrame) -> DataFrame:
+    """Every distinct episode row with the periods in which it was known.
+
+    ``years`` holds conflict years with ``known_from`` and ``known_until``
+    (null: still known).  A conflict's episodes depend on its own rows alone,
+    so they are built anew only at the times when one of those comes or goes.
+    """
+    moments = years.groupBy("conflict_id").agg(
+        F.array_sort(F.array_union(F.collect_set("known_from"), F.collect_set("known_until"))).alias("moments")
+    )
+    held = F.filter("moments", lambda t: (t >= F.col("known_from")) & (F.col("known_until").isNull() | (t < F.col("known_until"))))
+    dated = years.withColumnRenamed("conflict_id", "id").join(moments, F.col("id").eqNullSafe(F.col("conflict_id")))
+    # To build_episodes, a conflict at each time is a conflict of its own.
+    dated = dated.select("*", F.explode(held).alias("moment")).withColumn("conflict_id", F.struct("id", "moment", "moments"))
+    known = build_episodes(dated).select("conflict_id.moment", "conflict_id.moments", "*").withColumn("conflict_id", F.col("conflict_id.id"))
+    known = known.withColumn("conflict_episode_id", episode_key("conflict_id", "start_date3")).distinct()
+    known = known.withColumn("place", F.array_position("moments", F.col("moment")))
+    # Rows known at consecutive times have the same difference between time and rank.
+    rank = F.row_number().over(Window.partitionBy(*EPISODE_COLUMNS).orderBy("place"))
+    periods = known.withColumn("run", F.col("place") - rank).groupBy(*EPISODE_COLUMNS, "run", "moments")
+    return periods.agg(F.min("moment").alias("known_from"), F.max("place").alias("last")).select(
+        *EPISODE_COLUMNS, "known_from", F.get("moments", F.col("last").cast("int")).alias("known_until")
+    )

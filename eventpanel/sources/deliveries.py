@@ -7,7 +7,7 @@ delivered again, complete or corrected; its latest delivery counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventpanel.sources.schemas import RAW_SCHEMAS
@@ -41,6 +41,29 @@ def latest_files(deliveries: DataFrame, kind: str) -> DataFrame:
     return current.dropDuplicates(["file_id"]).select(F.col("file_name").alias("path"), "content")
 
 
+def file_periods(deliveries: DataFrame, kind: str) -> DataFrame:
+    """Each delivery of a file of ``kind``, once: ``path, known_from, known_until, content``.
+
+    A delivery holds until the same file is delivered again, as whatever
+    kind.  ``path`` names the delivery.
+    """
+    times = deliveries.select("file_id", "received_at").distinct()
+    following = F.lead("received_at").over(Window.partitionBy("file_id").orderBy("received_at"))
+    times = times.withColumn("known_until", following)
+    chosen = deliveries.where(F.col("kind") == kind).dropDuplicates(["file_id", "received_at"]).join(times, ["file_id", "received_at"])
+    path = F.concat_ws("@", "file_id", F.col("received_at").cast("string"))
+    return chosen.select(path.alias("path"), F.col("received_at").alias("known_from"), "known_until", "content")
+
+
+def read_delivered_periods(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """All rows of table ``kind`` ever delivered, with ``known_from`` and ``known_until`` of their delivery."""
+    files = file_periods(spark.read.parquet(table_path(data_dir, "workbook_deliveries")), kind)
+    sheet, title_rows = DATA_SHEETS[kind]
+    rows = read_sheets(files, RAW_SCHEMAS[kind], sheet, title_rows)
+    periods = files.select(F.col("path").alias(SOURCE_FILE), "known_from", "known_until")
+    return rows.join(periods, SOURCE_FILE).drop(SOURCE_FILE)
+
+
 def read_delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """All rows of table ``kind`` in the delivered workbooks, with that table's columns and types.
 

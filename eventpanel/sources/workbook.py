@@ -4,7 +4,7 @@ Spark has no workbook source, and a workbook (a zip archive) cannot be
 split, so the job is spread across files: ``binaryFile`` lists and loads
 the workbooks, and ``mapInPandas`` decodes each one on an executor.  The
 decoder handles cell values only: sheet lookup by name, shared and inline
-strings, skipped (empty) cells, cached formula results and booleans.  Every
+strings, skipped (empty) cells and rows, cached formula results and booleans.  Every
 cell comes out as text; typing, null tokens and spreadsheet serial dates
 are then handled by Spark expressions against the declared schema.
 """
@@ -17,6 +17,7 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,6 +32,10 @@ _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 # Day zero of spreadsheet serial dates (the 1900 date system).
 SERIAL_DAY_ZERO = "1899-12-30"
 SOURCE_FILE = "source_file"
+# Characters that XML can't hold are written as their code, such as _x000D_.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+# Rows passed on at a time.
+PART_ROWS = 10_000
 
 # The decoder runs in Python workers; ship this module's code with the task
 # so executors need not have the package installed.
@@ -44,8 +49,25 @@ def _column_index(letters: str) -> int:
     return index - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+def _text(node: ET.Element) -> str:
+    """The text of a string element: its own and that of its runs, but no phonetic guides, with escapes decoded."""
+    parts = [t.text or "" for t in [*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t")]]
+    text = _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(parts))
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _elements(archive: zipfile.ZipFile, path: str, tag: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` of a part of the workbook, one at a time; each is dropped once the next is asked for."""
+    with archive.open(path) as part:
+        parents: list[ET.Element] = []
+        for event, element in ET.iterparse(part, events=("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{_MAIN}{tag}":
+                yield element
+                parents[-1].clear()
 
 
 def _sheet_path(archive: zipfile.ZipFile, sheet: str | int) -> str:
@@ -65,57 +87,57 @@ def _sheet_path(archive: zipfile.ZipFile, sheet: str | int) -> str:
     return target if target.startswith("xl/") else f"xl/{target}"
 
 
-def sheet_rows(content: bytes, sheet: str | int = 0) -> list[list[str | None]]:
-    """All rows of one sheet as lists of cell text (None for empty cells)."""
+def _cell_value(cell: ET.Element, shared: Sequence[str]) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        inline = cell.find(f"{_MAIN}is")
+        return _text(inline) if inline is not None else None
+    raw = cell.findtext(f"{_MAIN}v")
+    if raw is None:
+        return None
+    if kind == "s":
+        return shared[int(raw)]
+    if kind == "b":
+        return "true" if raw == "1" else "false"
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), raw) if kind == "str" else raw
+
+
+def sheet_rows(content: bytes, sheet: str | int = 0) -> Iterator[tuple[int, dict[int, str]]]:
+    """The rows of one sheet that hold a value: each one's number, from 0, and its cells' text by column.
+
+    The sheet is read as a stream; rows without a value are left out, however
+    far down a formatted one lies.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        shared: list[str] = []
+        shared = []
         if "xl/sharedStrings.xml" in archive.namelist():
-            shared = [_text(si) for si in ET.fromstring(archive.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
-        root = ET.fromstring(archive.read(_sheet_path(archive, sheet)))
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in root.iter(f"{_MAIN}row"):
-        row_no = int(row.get("r")) - 1 if row.get("r") else (max(rows) + 1 if rows else 0)
-        cells: dict[int, str | None] = {}
-        next_col = 0
-        for cell in row.iter(f"{_MAIN}c"):
-            ref = cell.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
-            next_col = col + 1
-            kind = cell.get("t", "n")
-            value_node = cell.find(f"{_MAIN}v")
-            raw = value_node.text if value_node is not None else None
-            if kind == "s" and raw is not None:
-                value = shared[int(raw)]
-            elif kind == "inlineStr":
-                inline = cell.find(f"{_MAIN}is")
-                value = _text(inline) if inline is not None else None
-            elif kind == "b" and raw is not None:
-                value = "true" if raw == "1" else "false"
-            else:
-                value = raw
-            cells[col] = value
-        rows[row_no] = cells
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(r, {}).get(c) for c in range(width)] for r in range(max(rows) + 1)]
+            shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+        number = -1
+        for row in _elements(archive, _sheet_path(archive, sheet), "row"):
+            number = int(row.get("r")) - 1 if row.get("r") else number + 1
+            cells, column = {}, -1
+            for cell in row.iter(f"{_MAIN}c"):
+                ref = cell.get("r")
+                column = _column_index(_CELL_REF.match(ref).group(1)) if ref else column + 1
+                value = _cell_value(cell, shared)
+                if value is not None:
+                    cells[column] = value
+            if cells:
+                yield number, cells
 
 
 def _decoder(columns: Sequence[str], sheet: str | int, skip_rows: int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = sheet_rows(bytes(content), sheet)[skip_rows:]
-                if not rows:
-                    continue
-                header = list(rows[0])
-                if missing := [name for name in columns if name not in header]:
+                rows = (cells for number, cells in sheet_rows(bytes(content), sheet) if number >= skip_rows)
+                header = {name: column for column, name in reversed(next(rows, {}).items())}
+                if header and (missing := [name for name in columns if name not in header]):
                     raise ValueError(f"{path}: the header lacks {', '.join(missing)}")
-                positions = {name: header.index(name) for name in columns}
-                data = {name: [r[pos] if pos < len(r) else None for r in rows[1:]] for name, pos in positions.items()}
-                out = pd.DataFrame(data, columns=list(columns))
-                out.insert(0, SOURCE_FILE, path)
-                yield out
+                while part := list(islice(rows, PART_ROWS)):
+                    out = pd.DataFrame({name: [r.get(header[name]) for r in part] for name in columns}, dtype=object)
+                    out.insert(0, SOURCE_FILE, path)
+                    yield out
 
     return decode
 

@@ -11,7 +11,7 @@ import zipfile
 
 from pyspark.sql import types as T
 
-from eventpanel.sources.workbook import read_workbooks, sheet_rows
+from eventpanel.sources.workbook import read_sheets, read_workbooks, sheet_rows
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -47,11 +47,34 @@ def build_workbook() -> bytes:
 
 
 def test_sheet_rows_decodes_cells():
-    rows = sheet_rows(build_workbook(), "2018")
-    assert rows[3] == ["Company (c) ", "share", "since", "listed"]
-    assert rows[4] == ["Alpha, Inc.", "57", "40182", "true"]
-    assert rows[5] == ["Beta Corp", ". .", None, None]
-    assert sheet_rows(build_workbook(), 0) == [["cover"]]
+    rows = dict(sheet_rows(build_workbook(), "2018"))
+    assert rows[3] == dict(enumerate(["Company (c) ", "share", "since", "listed"]))
+    assert rows[4] == dict(enumerate(["Alpha, Inc.", "57", "40182", "true"]))
+    assert rows[5] == {0: "Beta Corp", 1: ". ."}
+    assert list(sheet_rows(build_workbook(), 0)) == [(0, {0: "cover"})]
+
+
+def test_text_is_exact_and_blank_rows_are_absent(spark):
+    """Made-up names with a phonetic guide and escaped signs, and a formatted empty cell at the sheet's end."""
+    rows = """<row r="1"><c r="A1" t="inlineStr"><is><t>name</t></is></c><c r="B1" t="inlineStr"><is><t>note</t></is></c></row>
+<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>1</v></c></row>
+<row r="3"><c r="A3" s="1"/></row>
+<row r="5"><c r="B5" t="inlineStr"><is><t>_x005F_x000D_ _xD83D__xDE00_</t></is></c></row>
+<row r="1048576"><c r="A1048576" s="1"/></row>"""
+    shared = '<si><t>漢字</t><rPh sb="0" eb="2"><t>かんじ</t></rPh></si><si><r><t>a_x000D_</t></r><r><t>b</t></r></si>'
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(build_workbook())) as old, zipfile.ZipFile(content, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            if name == "xl/sharedStrings.xml":
+                data = f"<sst {NS}>{shared}</sst>".encode()
+            elif name == "xl/worksheets/data.xml":
+                data = f"<worksheet {NS}><sheetData>{rows}</sheetData></worksheet>".encode()
+            new.writestr(name, data)
+    files = spark.createDataFrame([("a", content.getvalue())], "path string, content binary")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("note", T.StringType())])
+    found = [tuple(r)[1:] for r in read_sheets(files, schema, "2018").collect()]
+    assert found == [("漢字", "a\rb"), (None, "_x000D_ \U0001f600")]
 
 
 def test_read_workbooks_types_and_tokens(spark):
