@@ -15,7 +15,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpanel.plans import align, company_names, episodes, export, intervals, news, panel, regression, releases, returns
+from eventpanel.plans import (
+    align,
+    article_base,
+    company_names,
+    episodes,
+    export,
+    intervals,
+    news,
+    panel,
+    regression,
+    releases,
+    returns,
+    shifts,
+)
 from eventpanel.sources.deliveries import read_delivered, read_delivered_periods, read_screen_shares
 from eventpanel.sources.store import materialize, write_parquet, write_split
 from eventpanel.sources.tables import check_schema, new_run_dir, read_table
@@ -457,6 +470,29 @@ def article_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.article_corrections(read_table(spark, data_dir, "news_articles"))
 
 
+def news_since_last_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conflict news that reached each market on a trading day or the closed days before it."""
+    s = _study(spark, data_dir, "news_since_last_trading_day")
+    return news.news_since_last_trading_day(s.counted_articles, s.calendar)
+
+
+def coverage_shift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a conflict's coverage has lastingly risen, and their lead over the spike rule."""
+    s = _study(spark, data_dir, "coverage_shift_alarms")
+    daily = materialize(spark, news.daily_distinct_articles(s.articles), f"{s.run_dir}/daily")
+    return shifts.coverage_shift_alarms(daily, news.spike_alerts(daily))
+
+
+def fold_article_changelog(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Fold the article deliveries into a base table of current articles, year by year; return what each fold changed.
+
+    With a ``base_dir``, years already folded there are kept; by default each
+    run writes to a new folder.
+    """
+    s = _study(spark, data_dir, "fold_article_changelog")
+    return article_base.fold_articles(spark, s.articles, base_dir or f"{s.run_dir}/base")
+
+
 def language_mix_per_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of each conflict's coverage."""
     return news.language_mix_per_conflict(news.current_articles(read_table(spark, data_dir, "news_articles"), "conflict_id", "language"))

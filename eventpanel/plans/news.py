@@ -471,3 +471,32 @@ def spike_alerts(daily: DataFrame, trailing_days: int = 30, min_articles: int =
         (s1.cast("double") / F.lit(float(d))).alias("baseline_mean"),
         F.sqrt(spread_sq.cast("double") / F.lit(float(d * (d - 1)))).alias("baseline_sd"),
     )
+
+
+def news_since_last_trading_day(current: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Articles and conflicts in the news on each trading day and the closed days before it, per market.
+
+    Markets mostly share their trading days, so the news of each span
+    between two trading days is counted once, for all markets that have it.
+    """
+    previous = F.lag("trading_date").over(Window.partitionBy("country").orderBy("trading_date"))
+    days = calendar.select("country", "trading_date", previous.alias("prev_trading_date"))
+    days = days.withColumn("from_date", F.coalesce(F.date_add("prev_trading_date", 1), "trading_date"))
+    spans = days.select("from_date", "trading_date").distinct()
+    daily = (
+        current.where("conflict_id is not null")
+        .groupBy("conflict_id", F.to_date("published_at").alias("day"))
+        .agg(F.count("*").alias("articles"))
+    )
+    counted = (
+        spans.withColumn("day", F.explode(F.sequence("from_date", "trading_date")))
+        .join(daily, "day")
+        .groupBy("from_date", "trading_date")
+        .agg(
+            F.sum("articles").alias("articles"),
+            F.sum(F.when(F.col("day") < F.col("trading_date"), F.col("articles"))).alias("closed_day_articles"),
+            F.count_distinct("conflict_id").alias("conflicts"),
+        )
+    )
+    figures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("articles", "closed_day_articles", "conflicts")]
+    return days.join(counted, ["from_date", "trading_date"], "left").select("country", "trading_date", "prev_trading_date", *figures)

@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` on their file system; raise if the move fails."""
     fs, hsrc = _fs(spark, src)
