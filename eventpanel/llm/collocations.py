@@ -31,11 +31,13 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 #: Texts are cut in runs of about this many bytes.
 RUN_BYTES = 4_000_000
 #: Suffixes that a group may hold, some 50 bytes each.
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 2_000_000
 #: Every so many suffixes one is looked at to see which prefixes are too frequent for a group.
-WEIGHED = 64
+WEIGHED = 512
 #: A prefix is extended if it has more than this part of a group's suffixes.
 LARGE_PART = 4
+#: A task adds up its counts of words whenever it has so many.
+KEPT_WORDS = 1_000_000
 #: Frequent words are marked in a map of 2^26 bits, whatever their number.
 MARK_BITS = 26
 #: Phrases of a language are ranked in so many parts first.
@@ -96,20 +98,34 @@ def _suffixes(codes: np.ndarray, pieces: np.ndarray, usable: np.ndarray) -> np.n
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each run has each word, and each of its weighed prefixes of more words."""
+    """How often a task's texts have each word, and each of their weighed prefixes of more words."""
+    kept: list[pa.Table] = []
     for lang, words, pieces in _runs(batches):
-        coded = words.dictionary_encode()
         if not len(words):
             continue
-        codes, hashes = coded.indices.to_numpy(), _hashes(lang, coded.dictionary)
-        counts = np.bincount(codes, minlength=len(hashes))
-        yield _counted(np.ones(len(hashes)), hashes, counts, pa.array([lang] * len(hashes)), coded.dictionary)
-        columns = _suffixes(codes, pieces, np.ones(len(codes), bool))[:, ::WEIGHED].T
-        prefixes = _prefix_hashes(np.where(columns < 0, np.uint64(0), hashes[columns]))
+        counts = words.value_counts()
+        kept.append(pa.table({"lang": pa.array([lang] * len(counts)), "word": counts.field(0), "n": counts.field(1)}))
+        if sum(map(len, kept)) > KEPT_WORDS:
+            yield from _added_up(kept)
+            kept = []
+        places = _suffixes(np.arange(len(words), dtype=np.int32), pieces, np.ones(len(words), bool))[:, ::WEIGHED].T
+        hashes = _hashes(lang, words.take(pa.array(places.clip(min=0).ravel()))).reshape(places.shape)
+        prefixes = _prefix_hashes(np.where(places < 0, np.uint64(0), hashes))
         for k in range(1, DEPTH - 1):
-            found, counts = np.unique(prefixes[columns[:, k] >= 0, k], return_counts=True)
+            found, n = np.unique(prefixes[places[:, k] >= 0, k], return_counts=True)
             none = pa.nulls(len(found), pa.string())
-            yield _counted(np.full(len(found), k + 1), found, counts * WEIGHED, none, none)
+            yield _counted(np.full(len(found), k + 1), found, n * WEIGHED, none, none)
+    if kept:
+        yield from _added_up(kept)
+
+
+def _added_up(kept: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The counts of equal words added up, with their hashes."""
+    counted = pa.concat_tables(kept).group_by(["lang", "word"]).aggregate([("n", "sum")])
+    for lang in counted["lang"].unique().to_pylist():
+        rows = counted.filter(pc.equal(counted["lang"], lang)).combine_chunks()
+        words = rows["word"].combine_chunks()
+        yield _counted(np.ones(len(rows)), _hashes(lang, words), rows["n_sum"].to_numpy(), rows["lang"].combine_chunks(), words)
 
 
 def _counted(length: np.ndarray, hashes: np.ndarray, counts: np.ndarray, langs: pa.Array, words: pa.Array) -> pa.RecordBatch:
