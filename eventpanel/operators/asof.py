@@ -70,6 +70,7 @@ def asof_forward(
     out_date: str = "next_date",
     out_gap: str = "gap_days",
     tolerance_days: int | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every event row the first calendar date of its group on or after its date.
 
@@ -77,8 +78,11 @@ def asof_forward(
     ``tolerance_days`` set, ``out_date`` is nulled when the gap exceeds it
     while the gap itself stays.  With no later date, or a null event date or
     group, both are null.  Every event row is kept, repeats included.
+
+    ``keys`` may give the events' groups and dates, if they are known before
+    the events themselves are built; by default they are taken from the events.
     """
-    lookup = next_date_lookup(events, calendar, by, event_date, calendar_date, out_date)
+    lookup = next_date_lookup(events if keys is None else keys, calendar, by, event_date, calendar_date, out_date)
     joined = events.join(
         lookup.withColumnRenamed(by, "__lk_by").withColumnRenamed(event_date, "__lk_date"),
         (F.col(by) == F.col("__lk_by")) & (F.col(event_date) == F.col("__lk_date")),

@@ -46,11 +46,11 @@ def align_episodes(
     ``difference_dates`` is that day minus the onset in days;
     ``start_trading_date`` is nulled when the gap exceeds ``tolerance_days``
     while the gap stays.  With no later trading day, or no onset, both are
-    null.
+    null.  The next trading day is looked up once for each market and onset
+    day, however many episodes share it.
     """
-    pairs = episode_market_pairs(episodes, markets)
     aligned = asof_forward(
-        pairs,
+        episode_market_pairs(episodes, markets),
         calendar,
         by="country",
         event_date="start_date3",
@@ -58,6 +58,7 @@ def align_episodes(
         out_date="start_trading_date",
         out_gap="difference_dates",
         tolerance_days=tolerance_days,
+        keys=episode_market_pairs(episodes.select("start_date3").distinct(), markets),
     )
     return aligned.select(*ALIGNED_COLUMNS)
 
