@@ -31,15 +31,13 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 #: Texts are cut in runs of about this many bytes.
 RUN_BYTES = 4_000_000
 #: Suffixes that a group may hold, some 50 bytes each.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 #: Every so many suffixes one is looked at to see which prefixes are too frequent for a group.
 WEIGHED = 512
 #: A prefix is extended if it has more than this part of a group's suffixes.
 LARGE_PART = 4
 #: A task adds up its counts of words whenever it has so many.
 KEPT_WORDS = 1_000_000
-#: Frequent words are marked in a map of 2^26 bits, whatever their number.
-MARK_BITS = 26
 #: Phrases of a language are ranked in so many parts first.
 PARTS = 256
 #: A suffix as it is sent to its group: its words' hashes, 0 behind its end, and how often it was found.
@@ -86,13 +84,12 @@ def _near_order(prefixes: np.ndarray) -> np.ndarray:
     return part(0, 20) << np.uint64(44) | part(1, 20) << np.uint64(24) | part(-1, 24)
 
 
-def _suffixes(codes: np.ndarray, pieces: np.ndarray, usable: np.ndarray) -> np.ndarray:
-    """The next ``DEPTH`` codes from each word on, as columns; -1 from the end of its piece or the first unusable word on."""
+def _suffixes(codes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The next ``DEPTH`` codes from each word on, as columns; -1 behind the end of its piece."""
     n = len(codes)
-    stretch = np.cumsum(~usable | (np.diff(pieces, prepend=-1) != 0))
     columns = np.full((DEPTH, n), -1, np.int32)
     for k in range(min(DEPTH, n)):
-        inside = (stretch[k:] == stretch[: n - k]) & usable[: n - k]
+        inside = pieces[k:] == pieces[: n - k]
         columns[k, : n - k][inside] = codes[k:][inside]
     return columns
 
@@ -108,7 +105,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, kept)) > KEPT_WORDS:
             yield from _added_up(kept)
             kept = []
-        places = _suffixes(np.arange(len(words), dtype=np.int32), pieces, np.ones(len(words), bool))[:, ::WEIGHED].T
+        places = _suffixes(np.arange(len(words), dtype=np.int32), pieces)[:, ::WEIGHED].T
         hashes = _hashes(lang, words.take(pa.array(places.clip(min=0).ravel()))).reshape(places.shape)
         prefixes = _prefix_hashes(np.where(places < 0, np.uint64(0), hashes))
         for k in range(1, DEPTH - 1):
@@ -135,21 +132,6 @@ def _counted(length: np.ndarray, hashes: np.ndarray, counts: np.ndarray, langs:
     )
 
 
-def frequent_marks(words: DataFrame) -> np.ndarray:
-    """A bit for each possible end of a hash, set if a word of the table ``words`` has it."""
-    place = F.col("hash").bitwiseAND(F.lit((1 << MARK_BITS) - 1)) + 1
-    maps = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
-    for part, bits in maps.collect():
-        marks[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return marks
-
-
-def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes & np.uint64((1 << MARK_BITS) - 1)).astype(np.int64)
-    return marks[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
-
-
 def _pack(suffixes: np.ndarray) -> bytes:
     """Suffixes column by column, compressed: near ones share their first words."""
     columns = [suffixes["words"].T, suffixes["n"], suffixes["whole"]]
@@ -164,8 +146,8 @@ def _unpack(packed: pa.Buffer, n: int) -> np.ndarray:
     return suffixes
 
 
-def shared_suffixes(texts: DataFrame, marks: np.ndarray, large: np.ndarray, groups: int) -> DataFrame:
-    """All suffixes of two words or more, cut before the first word that is surely rare, by group: ``group, size, suffixes``.
+def shared_suffixes(texts: DataFrame, large: np.ndarray, groups: int) -> DataFrame:
+    """All suffixes of two words or more, by group: ``group, size, suffixes``.
 
     ``large`` has the hashes of prefixes too frequent for one group, sorted.
     The shortest prefix that isn't decides the group; nodes of fewer words
@@ -179,7 +161,7 @@ def shared_suffixes(texts: DataFrame, marks: np.ndarray, large: np.ndarray, grou
                 continue
             coded = words.dictionary_encode()
             codes, hashes = coded.indices.to_numpy(), _hashes(lang, coded.dictionary)
-            columns = _suffixes(codes, pieces, _is_marked(marks, hashes)[codes])
+            columns = _suffixes(codes, pieces)
             rows = columns.T[columns[1] >= 0]
             if not len(rows):
                 continue
@@ -253,7 +235,7 @@ def count_phrases(
     alone = np.array([h for length, h in large if length == 1], np.int64).view(np.uint64)
     others = np.array([h for length, h in large if length > 1], np.int64).view(np.uint64)
     large_prefixes = np.sort(np.concatenate([_prefix_hashes(alone[:, None])[:, 0], others]))
-    suffixes = shared_suffixes(documents, frequent_marks(words), large_prefixes, groups).repartitionById(groups, "group")
+    suffixes = shared_suffixes(documents, large_prefixes, groups).repartitionById(groups, "group")
     nodes = subtree_counts(suffixes, least).groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     key = F.unhex(F.lpad(F.hex("hash"), 16, "0")).alias("phrase")
     return words.select(key, "lang", "word", "n"), materialize(spark, nodes, f"{run_dir}/phrases"), langs
