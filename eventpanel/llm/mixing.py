@@ -129,14 +129,24 @@ def mix_documents(spark: SparkSession, documents: DataFrame, **options) -> DataF
 
     Options are those of ``schedule_mix``.  Rows are range-partitioned and
     sorted by virtual finish time, so the written files follow the mix.
+
+    Rows with the same id, source and text stand one behind the other in their
+    source's queue.  Where the mix ends among them, the first ones come once
+    more than the others; which of them are first is left open.  To number
+    them, one task reads all of them, on disk where memory ends.
     """
     keys = [options.get("id_column", "doc_id"), options.get("source_column", "source"), options.get("text_column", "text")]
     planned = schedule_mix(spark, documents, **options).where("passes > 0")
-    planned = planned.groupBy("row_key").agg(
-        F.min("finish").alias("mix_finish"), F.min("passes").alias("mix_passes"), F.min(F.col("source_size") / F.col("target")).alias("mix_round")
+    times = F.sequence(F.lit(0), F.col("passes") - 1)
+    planned = planned.select("row_key", "finish", "target", "size", "source_size", F.explode(times).alias("mix_pass")).groupBy("row_key", "mix_pass")
+    # Equal rows differ only in their place in the queue: their finish times are one row's share apart.
+    planned = planned.agg(
+        F.count("*").alias("taken_rows"),
+        F.min(F.col("finish") + F.col("mix_pass") * F.col("source_size") / F.col("target")).alias("first_time"),
+        F.min(F.col("size") / F.col("target")).alias("row_time"),
     )
     own = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"), F.xxhash64(*[documents[k] for k in keys]).alias("key"))
-    taken = own.join(planned, own["key"] == planned["row_key"])
-    taken = taken.select("row", "mix_finish", "mix_round", F.explode(F.sequence(F.lit(0), F.col("mix_passes") - 1)).alias("mix_pass"))
-    ordered = taken.withColumn("mix_time", F.col("mix_finish") + F.col("mix_pass") * F.col("mix_round"))
+    own = own.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1)
+    taken = own.join(planned, (own["key"] == planned["row_key"]) & (F.col("place") < F.col("taken_rows")))
+    ordered = taken.select("row", (F.col("first_time") + F.col("place") * F.col("row_time")).alias("mix_time"))
     return ordered.repartitionByRange("mix_time").sortWithinPartitions("mix_time").select("row.*")

@@ -7,21 +7,19 @@ the text that stands between two block tags.  Inline tags only shape the text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
 import numpy as np
 
-#: Comments, elements whose text is not shown, and tags.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+#: Where a comment, a tag or a declaration begins.
+MARK = re.compile(r"<(?:(!--)|(/?)([a-z][a-z0-9:-]*)|[!?/])", re.I)
+#: Elements whose text is not shown.
+UNSHOWN = re.compile(r"<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b", re.I)
+TAG_STOP = re.compile(r"[>\"']")
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter output picture progress q ruby rp rt "
     "s samp small span strike strong sub sup time tt u var wbr base link meta source track param col area embed".split()
@@ -101,6 +99,56 @@ class Forest:
     leaves: list[tuple[int, int, str]]
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str | None, str, str]]:
+    """``(start, end, tag, slash, attributes)`` of each piece of markup in turn; ``tag`` is None if all of it is left out.
+
+    A ``>`` in quotes does not end a tag, unless the tag has no other end.
+    The time grows with the length of the page, however broken it is: where a
+    tag ends is kept for every quote on the way, and no tag begins behind the
+    last ``>``.
+    """
+    ends: dict[int, int] = {}
+
+    def end_of_tag(at: int) -> int:
+        passed = []
+        while True:
+            stop = TAG_STOP.search(html, at)
+            place = stop.start() if stop else -1
+            if place < 0 or html[place] == ">":
+                break
+            if place in ends:
+                place = ends[place]
+                break
+            passed.append(place)
+            at = html.find(html[place], place + 1) + 1
+            if not at:
+                place = -1
+                break
+        ends.update(dict.fromkeys(passed, place))
+        return place
+
+    last, mark = html.rfind(">"), MARK.search(html)
+    while mark:
+        start, end = mark.span()
+        comment, slash, tag = mark.groups()
+        if comment:
+            end = html.find("-->", end) + 3
+            end = end if end > 2 else len(html)
+            yield start, end, None, "", ""
+        elif end <= last:
+            place = end_of_tag(end) if tag else -1
+            unshown = UNSHOWN.match(html, start) if place >= 0 else None
+            if unshown:
+                close = re.compile(rf"</{unshown[1]}\s*>", re.I).search(html, place + 1)
+                end = close.end() if close else len(html)
+                yield start, end, None, "", ""
+            else:
+                place = place if place >= 0 else html.find(">", end)
+                yield start, place + 1, tag and tag.lower(), slash or "", html[end:place]
+                end = place + 1
+        mark = MARK.search(html, end)
+
+
 def parse_pages(pages: Iterable[str]) -> Forest:
     """The forest of ``pages``; the root of each page has depth 0 and is its own parent."""
     parents, depths, is_leaf, features, leaves = [], [], [], [], []
@@ -115,9 +163,15 @@ def parse_pages(pages: Iterable[str]) -> Forest:
 
     for page, html in enumerate(pages):
         stack = [("html", node(None, element_features("html", ""), False))]
+        opened: Counter[str] = Counter()
         texts: list[str] = []
         linked, in_link, at = 0, False, 0
 
+        def close() -> str:
+            tag = stack.pop()[0]
+            opened[tag] -= 1
+            return tag
+
         def end_block() -> None:
             nonlocal linked
             text = " ".join(unescape("".join(texts)).split())
@@ -128,16 +182,13 @@ def parse_pages(pages: Iterable[str]) -> Forest:
             texts.clear()
             linked = 0
 
-        for mark in MARKUP.finditer(html):
-            begin, end = mark.span()
+        for begin, end, tag, closing, attributes in markup(html):
             if begin > at:
                 texts.append(html[at:begin])
                 linked += in_link * (begin - at)
             at = end
-            tag = mark[3]
             if tag is None:
                 continue
-            tag, closing = tag.lower(), mark[2]
             if tag in INLINE:
                 if tag == "a":
                     in_link = not closing
@@ -147,19 +198,19 @@ def parse_pages(pages: Iterable[str]) -> Forest:
                 continue
             end_block()
             if closing:
-                place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if place:
-                    del stack[place:]
+                while opened[tag] and close() != tag:
+                    pass
                 continue
             if tag in ("html", "body"):
                 continue
             if stack[-1][0] == "p":
-                stack.pop()
+                close()
             if tag in CLOSES and stack[-1][0] in CLOSES[tag]:
-                stack.pop()
+                close()
                 if tag == "tr" and stack[-1][0] == "tr":
-                    stack.pop()
-            stack.append((tag, node(stack[-1][1], element_features(tag, mark[4]), False)))
+                    close()
+            stack.append((tag, node(stack[-1][1], element_features(tag, attributes), False)))
+            opened[tag] += 1
         texts.append(html[at:])
         end_block()
     counts = [len(f) for f in features]

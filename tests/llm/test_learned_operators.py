@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -57,6 +58,33 @@ def test_main_text_of_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_tags_end_where_their_quotes_allow():
+    """An end in quotes counts only if there is no other; markup that never ends is text."""
+    pages = {
+        "<p title='a > b'>one</p>": ["one"],
+        "<p title='>one</p>": ["one"],
+        "<p title=\"a'>one": ["one"],
+        "one<!-- > <p>two": ["one"],
+        "<script a='>'>no</SCRIPT >one": ["one"],
+        "<script a='>one</script>two": ["one", "two"],
+        "one<p two": ["one<p two"],
+        "<div>one</p></section>two</div>three": ["one", "two", "three"],
+    }
+    forest = parse_pages(pages)
+    assert [[text for page, _, text in forest.leaves if page == i] for i in range(len(pages))] == list(pages.values())
+
+
+@pytest.mark.parametrize("piece", ["<script ", "<a ", "<p x='", "<a '>'", "<div>", "<div></p></section>", "</script ", "<!-"])
+def test_parsing_time_grows_with_the_page(piece):
+    """Broken markup of 300,000 characters, deliberately made for the test, takes no longer than many short pages of it."""
+    n = 300_000 // len(piece)
+    start = time.process_time()
+    parse_pages([piece * 100] * (n // 100))
+    short = time.process_time()
+    parse_pages([piece * n])
+    assert time.process_time() - short < 20 * (short - start) + 1
+
+
 def test_tagger_gradient_matches_differences():
     """The slope of the likelihood, against small steps in some weights."""
     tagger = Tagger.new(3, hidden=4)

@@ -176,6 +176,20 @@ def test_mix_meets_its_targets_in_order(spark, documents, rows):
     assert sorted(planned) == sorted(schedule_mix(spark, documents.repartition(5)).collect())
 
 
+def test_mix_of_equal_rows_is_the_planned_one(spark):
+    """A hundred equal rows, of which some are taken twice, beside a larger source."""
+    rows = [(1, "a b c", "s")] * 100 + [(i, "a b c d", "t") for i in range(2, 202)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned, mixed = schedule_mix(spark, documents).collect(), mix_documents(spark, documents).collect()
+    passes = Counter()
+    for p in planned:
+        passes[p.doc_id] += p.passes
+    assert Counter(r.doc_id for r in mixed) == +passes and passes[1] > 100
+    few = schedule_mix(spark, documents, budget_share=0.3).where("doc_id = 1").agg(F.sum("passes")).first()[0]
+    assert 0 < few < 100
+    assert sum(r.doc_id == 1 for r in mix_documents(spark, documents, budget_share=0.3).collect()) == few
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines_go_from_every_document(spark, documents, rows, keep_first):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
