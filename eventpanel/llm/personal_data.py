@@ -4,8 +4,9 @@ The patterns find mail addresses, network addresses, card numbers and
 international phone numbers.  Many are written otherwise: phone numbers
 without a country code, cards of fewer digits.  A character tagger, trained
 on labelled spans, reads all places with a digit or an at sign, in windows
-that overlap.  Each character takes its tag from the window that shows most
-of its surroundings, so that a span is found whole wherever windows end.
+that overlap.  Each character's tags are scored in the window that shows most
+of its surroundings, and the best tags are chosen for each place as a whole,
+so that a span is found whole wherever windows end.
 """
 
 from __future__ import annotations
@@ -38,11 +39,12 @@ TAGGED = {
 
 #: The tagger reads windows of so many characters; the next begins half a window on.
 WINDOW = 64
-#: So many characters around each digit or at sign are read.
+#: So many characters around each digit or at sign are read, and the words at both ends to their own ends.
 MARGIN = 24
 WINDOWS_AT_ONCE = 2048
 SIGNAL = re.compile(r"[0-9@]")
-TRAINING_WINDOWS, TRAINING_STEPS = 6_000, 300
+WORD_REST = re.compile(r"\S*")
+TRAINING_WINDOWS, TRAINING_STEPS = 9_000, 500
 
 
 def digits_of(text: str) -> str:
@@ -80,7 +82,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def _example(source: random.Random) -> list[tuple[str, int]]:
+def invented_sentence(source: random.Random) -> list[tuple[str, int]]:
     """Parts of an invented sentence, with 0 or 1 more than their kind."""
     number = lambda n: "".join(source.choice("0123456789") for _ in range(n))
     letters = lambda least, most: "".join(source.choice("abcdefghijklmnopqrstuvwxyzéüñß" if source.random() < 0.1 else "etaoinshrdlu") for _ in range(source.randint(least, most)))
@@ -98,8 +100,14 @@ def _example(source: random.Random) -> list[tuple[str, int]]:
         local = source.choice([f"({area}) {first}-{last}", f"{area}-{first}-{last}", f"{area}.{first}.{last}", f"({area}) {first} {last}", f"0{number(2)} {number(4)} {last}"])
         return source.choice(["", "", "+1 ", f"+{source.randint(20, 99)} "]) + local
 
+    def mail() -> str:
+        letters = lambda least, most: "".join(source.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(source.randint(least, most)))
+        name = letters(1, 8) + source.choice(["", ".", "_", "+"]) + letters(1, 6) + source.choice(["", "."]) + source.choice(["", number(2)])
+        hosts = [letters(2, 9) + source.choice(["", "", number(1), "-" + letters(2, 5)]) for _ in range(source.choice([1, 1, 2, 2, 3]))]
+        return name + "@" + ".".join([*hosts, source.choice(["com", "org", "net", "co.uk", "info", "de"])])
+
     personal = (
-        lambda: letters(1, 8) + source.choice(["", ".", "_", "+"]) + letters(1, 6) + source.choice(["", number(2)]) + "@" + letters(2, 9) + "." + source.choice(["com", "org", "co.uk", "example.com", "de"]),
+        mail,
         lambda: ".".join(str(source.randint(0, 255)) for _ in range(4)),
         card,
         phone,
@@ -120,12 +128,12 @@ def _example(source: random.Random) -> list[tuple[str, int]]:
     parts: list[tuple[str, int]] = []
     for _ in range(30):
         chance = source.random()
-        if chance < 0.12:
+        if chance < 0.18:
             kind = source.randrange(4)
             parts.append((personal[kind](), kind + 1))
-            parts.append((source.choice(["", "", "", ".", ","]), 0))
+            parts.append((source.choice(["", "", "", ".", ",", source.choice("!?;#$&*") * source.randint(1, 3)]), 0))
         else:
-            parts.append((source.choice(other)() if chance < 0.27 else word(), 0))
+            parts.append((source.choice(other)() if chance < 0.33 else word(), 0))
         parts.append((" ", 0))
     return parts
 
@@ -135,7 +143,7 @@ def labelled_windows(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     source = random.Random(seed)
     windows, tags = np.zeros((n, WINDOW), np.uint8), np.zeros((n, WINDOW), np.int64)
     for i in range(n):
-        parts = _example(source)
+        parts = invented_sentence(source)
         classes = char_classes("".join(text for text, _ in parts))
         labels = np.repeat([tag for _, tag in parts], [len(text) for text, _ in parts])
         start = source.randint(0, len(classes) - 1) if source.random() < 0.9 else 0
@@ -153,18 +161,24 @@ def default_tagger() -> Tagger:
 
 
 def regions_to_read(text: str) -> list[tuple[int, int]]:
-    """The places, apart from one another, around all digits and at signs."""
-    regions: list[list[int]] = []
+    """The places, apart from one another, around all digits and at signs; none begins or ends within a word."""
+    regions: list[tuple[int, int]] = []
     for m in SIGNAL.finditer(text):
-        if regions and m.start() - MARGIN <= regions[-1][1]:
-            regions[-1][1] = m.end() + MARGIN
-        else:
-            regions.append([max(0, m.start() - MARGIN), m.end() + MARGIN])
-    return [(a, min(b, len(text))) for a, b in regions]
+        start, end = regions[-1] if regions else (0, 0)
+        if regions and m.end() + MARGIN <= end:
+            continue
+        first = max(end, m.start() - MARGIN)
+        while first > end and not text[first - 1].isspace():
+            first -= 1
+        if regions and first == end:
+            regions.pop()
+            first = start
+        regions.append((first, WORD_REST.match(text, min(m.end() + MARGIN, len(text))).end()))
+    return regions
 
 
 def read_regions(tagger: Tagger, regions: list[np.ndarray]) -> list[np.ndarray]:
-    """The tags of each region, from overlapping windows."""
+    """The tags of each region: scored in overlapping windows, chosen for the region as a whole."""
     half, quarter = WINDOW // 2, WINDOW // 4
     counts = [max(1, -(-(len(r) - half) // half)) for r in regions]
     windows = np.zeros((sum(counts), WINDOW), np.uint8)
@@ -174,14 +188,17 @@ def read_regions(tagger: Tagger, regions: list[np.ndarray]) -> list[np.ndarray]:
         padded[: len(region)] = region
         windows[row : row + count] = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::half]
         row += count
-    tags = np.concatenate([tagger.decode(windows[i : i + WINDOWS_AT_ONCE]) for i in range(0, len(windows), WINDOWS_AT_ONCE)])
-    found, row = [], 0
+    scores = np.concatenate([tagger.run(windows[i : i + WINDOWS_AT_ONCE])[0] for i in range(0, len(windows), WINDOWS_AT_ONCE)])
+    joined, row = [], 0
     for region, count in zip(regions, counts):
-        own = tags[row : row + count]
-        middle = own[:, quarter : quarter + half].ravel()
-        found.append(np.concatenate([own[0, :quarter], middle, own[-1, quarter + half :]])[: len(region)])
+        own = scores[row : row + count]
+        middle = own[:, quarter : quarter + half].reshape(-1, own.shape[2])
+        joined.append(np.concatenate([own[0, :quarter], middle, own[-1, quarter + half :]])[: len(region)])
         row += count
-    return found
+    limits = np.cumsum([0, *map(len, regions)])
+    begins = np.zeros(limits[-1], bool)
+    begins[limits[:-1]] = True
+    return np.split(tagger.best_tags(np.concatenate(joined), begins), limits[1:-1])
 
 
 def tagged_spans(text: str, start: int, tags: np.ndarray) -> Iterator[tuple[int, int, int]]:

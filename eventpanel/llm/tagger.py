@@ -79,15 +79,48 @@ class Tagger:
     def decode(self, windows: np.ndarray) -> np.ndarray:
         """The best sequence of tags of each window."""
         scores, _ = self.run(windows)
-        best, choices = scores[:, 0], []
-        for t in range(1, scores.shape[1]):
-            ways = best[:, :, None] + self.transitions
+        begins = np.zeros(windows.shape, bool)
+        begins[:, 0] = True
+        return self.best_tags(scores.reshape(-1, scores.shape[2]), begins.ravel()).reshape(windows.shape)
+
+    def best_tags(self, scores: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The best tags of sequences of any length that stand one behind the other, each scored as a whole.
+
+        ``begins`` marks their first characters, which no transition leads to.
+        The characters are cut in blocks: first the best score of each block
+        is found for every tag before it and at its end, then the best way
+        through the blocks, and then the tags in all blocks at once.
+        """
+        n, k = scores.shape
+        size = max(1, int(np.sqrt(n)))
+        blocks = -(-n // size)
+        padded, free = np.zeros((blocks * size, k), np.float32), np.ones(blocks * size, bool)
+        padded[:n], free[:n] = scores, begins
+        padded, free = padded.reshape(blocks, size, k), free.reshape(blocks, size)
+        step = lambda t: np.where(free[:, t, None, None], np.float32(0), self.transitions)
+
+        through = np.broadcast_to(np.where(np.eye(k, dtype=bool), 0, -np.inf).astype(np.float32), (blocks, k, k))
+        for t in range(size):
+            through = (through[:, :, :, None] + step(t)[:, None]).max(2) + padded[:, t, None]
+        best, before = np.zeros(k, np.float32), np.zeros((blocks, k), np.int64)
+        for block in range(blocks):
+            ways = best[:, None] + through[block]
+            before[block], best = ways.argmax(0), ways.max(0)
+            best = best - best.max()
+        last = np.zeros(blocks + 1, np.int64)  # the tag before each block, and the very last
+        last[blocks] = best.argmax()
+        for block in range(blocks - 1, -1, -1):
+            last[block] = before[block, last[block + 1]]
+
+        best, choices = np.where(np.arange(k) == last[:-1, None], 0, -np.inf).astype(np.float32), []
+        for t in range(size):
+            ways = best[:, :, None] + step(t)
             choices.append(ways.argmax(1))
-            best = ways.max(1) + scores[:, t]
-        tags = [best.argmax(1)]
-        for choice in reversed(choices):
-            tags.append(choice[np.arange(len(windows)), tags[-1]])
-        return np.stack(tags[::-1], axis=1)
+            best = ways.max(1) + padded[:, t]
+        tags = [last[1:]]
+        for choice in reversed(choices[1:]):
+            tags.append(choice[np.arange(blocks), tags[-1]])
+        return np.stack(tags[::-1], axis=1).ravel()[:n]
 
     def gradient(self, windows: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradient of the windows' mean log-likelihood."""

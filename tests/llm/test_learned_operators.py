@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,8 +14,19 @@ import pytest
 from eventpanel.llm.main_text import default_model, extract_main_text, main_texts, pass_messages
 from eventpanel.llm.page_layouts import labelled_pages
 from eventpanel.llm.page_trees import parse_pages
-from eventpanel.llm.personal_data import KINDS, default_tagger, find_personal_data, labelled_windows, pattern_spans, personal_spans
-from eventpanel.llm.tagger import Tagger
+from eventpanel.llm.personal_data import (
+    KINDS,
+    default_tagger,
+    find_personal_data,
+    invented_sentence,
+    labelled_windows,
+    pattern_spans,
+    personal_spans,
+    read_regions,
+    regions_to_read,
+    tagged_spans,
+)
+from eventpanel.llm.tagger import Tagger, char_classes
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a><li><a href="/b">About us</a></ul></nav><div class="cookie-notice">We use cookies. Accept them.</div>
@@ -121,6 +135,44 @@ def test_tagger_on_unseen_windows():
     assert (found == tags).mean() > 0.95
 
 
+def test_best_tags_are_those_of_each_whole_sequence():
+    """Sequences decoded together, against trying all taggings of each."""
+    source, tagger = np.random.default_rng(2), Tagger.new(3, hidden=4)
+    tagger.transitions = source.normal(size=(3, 3)).astype(np.float32)
+    for _ in range(30):
+        parts = [source.normal(size=(n, 3)).astype(np.float32) for n in source.integers(1, 7, source.integers(1, 5))]
+        worth = lambda s, tags: s[np.arange(len(s)), tags].sum() + tagger.transitions[tags[:-1], tags[1:]].sum()
+        best = [max((np.array(tags) for tags in product(range(3), repeat=len(s))), key=lambda tags: worth(s, tags)) for s in parts]
+        begins = np.concatenate([np.arange(len(s)) == 0 for s in parts])
+        assert tagger.best_tags(np.concatenate(parts), begins).tolist() == np.concatenate(best).tolist()
+
+
+def test_places_to_read_hold_whole_words():
+    """All words are made up for the test."""
+    name = "long.name." * 9
+    text = f"{'word ' * 20}{name}@example.org {'word ' * 30}7{'x' * 60} end {'word ' * 20}"
+    places = regions_to_read(text)
+    assert len(places) == 2 and name + "@example.org" in text[slice(*places[0])] and "7" + "x" * 60 in text[slice(*places[1])]
+    assert all((a == 0 or text[a - 1].isspace()) and text[b : b + 1].strip() == "" for a, b in places)
+    assert regions_to_read("1" * 50_000) == [(0, 50_000)] and regions_to_read("none") == []
+
+
+def test_tagger_alone_finds_what_the_patterns_do():
+    """Invented addresses and numbers of each kind in plain form, in sentences that the tagger was not trained on."""
+    known, found = Counter(), Counter()
+    for seed in range(90_000, 90_300):
+        parts = invented_sentence(random.Random(seed))
+        text, ends = "".join(part for part, _ in parts), np.cumsum([len(part) for part, _ in parts]).tolist()
+        labelled = {(kind - 1, end - len(part), end) for (part, kind), end in zip(parts, ends) if kind}
+        places = regions_to_read(text)
+        tags = read_regions(default_tagger(), [char_classes(text[a:b]) for a, b in places]) if places else []
+        alone = {span for (a, _), region in zip(places, tags) for span in tagged_spans(text, a, region)}
+        for span in labelled & set(pattern_spans(text)):
+            known[span[0]] += 1
+            found[span[0]] += span in alone
+    assert all(found[kind] >= 0.9 * known[kind] > 0 for kind in range(4)), (known, found)
+
+
 def test_patterns_and_tagger_find_invented_personal_data():
     """All addresses and numbers are made up for the test."""
     text = "Write to ann.b@mail.example.org or 10.0.0.7. Card 4111 1111 1111 1111, phone +1 (555) 010-9999; version 4.0.1 of 2019-05-06."
