@@ -35,7 +35,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Copies of a text count once and stay alike, so that the next stage finds them whole and keeps one.
     """
-    cleaned = dedup_lines(spark, docs, id_column="text", keep_first=True).where("n_dropped = 0 or trim(row.text) != ''").select("row.*")
+    deduped = dedup_lines(spark, docs, id_column="text", keep_first=True)
+    cleaned = deduped.where((F.col("n_dropped") == 0) | F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).select("row.*")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
