@@ -128,14 +128,24 @@ class Study:
         return self.keep(returns.event_window_panel(self.aligned, self.panel), "event_windows")
 
     @cached_property
-    def fits(self) -> DataFrame:
-        fitted = returns.market_model_fit(self.event_panel, self.company_returns, self.index_returns)
-        return self.keep(fitted, "fits")
+    def onset_groups(self) -> DataFrame:
+        """Episodes that share their onset days, and so their fits and returns."""
+        return self.keep(returns.onset_groups(self.aligned, "conflict_episode_id", "zero_episode"), "onset_groups")
 
     @cached_property
-    def abnormal(self) -> DataFrame:
-        ar = returns.abnormal_returns(self.fits, self.event_windows, self.company_returns, self.index_returns)
-        return self.keep(ar, "abnormal")
+    def group_panel(self) -> DataFrame:
+        """Company-days on which a group of episodes lands."""
+        landings = returns.group_landings(self.onset_groups).withColumnRenamed("start_trading_date", "trading_date")
+        return self.panel.select("company_ticker", "index_name", "country", "trading_date").join(landings, ["country", "trading_date"])
+
+    @cached_property
+    def group_fits(self) -> DataFrame:
+        return self.keep(returns.market_model_fit(self.group_panel, self.company_returns, self.index_returns), "group_fits")
+
+    @cached_property
+    def group_abnormal(self) -> DataFrame:
+        landings = returns.group_landings(self.onset_groups)
+        return returns.abnormal_returns(self.group_fits, landings, self.panel, self.company_returns, self.index_returns)
 
 
 class DeliveredStudy(Study):
@@ -153,9 +163,9 @@ class DeliveredStudy(Study):
 
 
 # Intermediates read twice by the abnormal-return jobs: the panel (returns,
-# event panel, windows), the aligned episodes (event panel, windows) and both
+# fits, windows), the groups of episodes (fits, windows, results) and both
 # return series (model fits, abnormal returns).
-RETURN_INPUTS = ("panel", "aligned", "company_returns", "index_returns")
+RETURN_INPUTS = ("panel", "onset_groups", "company_returns", "index_returns")
 
 
 def _study(spark: SparkSession, data_dir: str, job: str, reuse: Iterable[str] = ()) -> Study:
@@ -555,7 +565,8 @@ def event_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model intercept, slope and fit per ticker and event."""
-    return _study(spark, data_dir, "market_model_fit", reuse=("panel",)).fits
+    s = _study(spark, data_dir, "market_model_fit", reuse=RETURN_INPUTS)
+    return returns.for_each_episode(s.group_fits, s.onset_groups)
 
 
 def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,30 +578,32 @@ def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily abnormal returns around each event."""
-    return _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS).abnormal
+    s = _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS)
+    return returns.for_each_episode(s.group_abnormal, s.onset_groups)
 
 
 def cumulative_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative abnormal returns over short windows per ticker and event."""
     s = _study(spark, data_dir, "cumulative_abnormal_returns", reuse=RETURN_INPUTS)
-    return returns.cumulative_abnormal_returns(s.abnormal)
+    return returns.for_each_episode(returns.cumulative_abnormal_returns(s.group_abnormal), s.onset_groups)
 
 
 def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns of events with and without a prior news spike."""
     s = _study(spark, data_dir, "car_by_news_spike", reuse=RETURN_INPUTS)
-    cars = returns.cumulative_abnormal_returns(s.abnormal)
-    return returns.car_by_news_spike(cars, news.unofficial_onsets(s.coverage))
+    cars = returns.cumulative_abnormal_returns(s.group_abnormal)
+    return returns.car_by_news_spike(cars, s.onset_groups, news.unofficial_onsets(s.coverage))
 
 
 def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shares react when news coverage first spikes or only at the official onset."""
-    s = _study(spark, data_dir, "news_spike_vs_official_reaction", reuse=("episodes", "fits", *RETURN_INPUTS))
+    s = _study(spark, data_dir, "news_spike_vs_official_reaction", reuse=("episodes", "group_fits", *RETURN_INPUTS))
     onsets = news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles))
     return returns.news_spike_vs_official_reaction(
-        s.event_panel,
-        returns.cumulative_abnormal_returns(s.abnormal),
-        s.fits,
+        s.group_panel,
+        returns.cumulative_abnormal_returns(s.group_abnormal),
+        s.group_fits,
+        s.onset_groups,
         news.spike_onsets_aligned(onsets, s.markets, s.calendar),
         s.panel,
         s.company_returns,
@@ -615,14 +628,14 @@ def pooled_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def onset_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns around onsets with bootstrap intervals that resample onset days."""
     s = _study(spark, data_dir, "onset_return_intervals", reuse=("episodes", *RETURN_INPUTS))
-    cars = materialize(spark, returns.cumulative_abnormal_returns(s.abnormal), f"{s.run_dir}/cars")
-    return intervals.onset_return_intervals(cars, s.episodes)
+    cars = materialize(spark, returns.cumulative_abnormal_returns(s.group_abnormal), f"{s.run_dir}/cars")
+    return intervals.onset_return_intervals(cars, s.episodes, s.onset_groups)
 
 
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
     s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))
-    return returns.car_significance(returns.cumulative_abnormal_returns(s.abnormal), s.episodes)
+    return returns.car_significance(returns.cumulative_abnormal_returns(s.group_abnormal), s.onset_groups, s.episodes)
 
 
 def market_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,27 +13,38 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventpanel.plans.returns import group_classes
+
 CAR_COLUMNS = ("car_m1_p1", "car_0_p5", "car_m10_p10")
 # Draws made by one row's task, and in all; with so many, the percentiles err by about a quarter of a percent.
 BLOCK_DRAWS, DRAWS = 250, 5000
 
 
-def returns_by_onset_day(cars: DataFrame, episodes: DataFrame) -> DataFrame:
+def returns_by_onset_day(cars: DataFrame, episodes: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Sum and number of cumulative returns per conflict type, window and onset day.
 
-    Returns are summed as decimals, so the sums don't depend on the order of rows.
+    With ``groups``, ``cars`` has the returns of whole groups, which count for
+    each of their episodes.  Returns are summed as decimals, so the sums don't
+    depend on the order of rows.
     """
-    onsets = episodes.groupBy("conflict_episode_id", "zero_episode").agg(
-        F.min("start_date3").alias("day"), F.max("type_start_international").alias("kind")
-    )
+    keys = ["conflict_episode_id", "zero_episode"]
+    onsets = episodes.groupBy(*keys).agg(F.min("start_date3").alias("day"), F.max("type_start_international").alias("kind"))
+    if groups is None:
+        counted = cars.join(onsets.withColumn("episodes", F.lit(1)), keys)
+    else:
+        counted = cars.join(group_classes(groups, onsets, keys), "conflict_episode_id")
     kinds = F.array_compact(F.array(F.lit("all"), F.when(F.col("kind") == 1, "international").when(F.col("kind") == 0, "internal")))
     windows = F.array(*[F.struct(F.lit(c).alias("car_window"), F.col(c).cast("decimal(30, 15)").alias("car")) for c in CAR_COLUMNS])
-    rows = cars.join(onsets, ["conflict_episode_id", "zero_episode"]).select("day", kinds.alias("kinds"), F.explode(windows).alias("w"))
-    rows = rows.where("w.car is not null").select("day", "w.*", F.explode("kinds").alias("conflict_type"))
-    return rows.groupBy("conflict_type", "car_window", "day").agg(F.sum("car").alias("total"), F.count("*").alias("cars"))
+    rows = counted.select("day", "episodes", kinds.alias("kinds"), F.explode(windows).alias("w"))
+    rows = rows.where("w.car is not null").select("day", "episodes", "w.*", F.explode("kinds").alias("conflict_type"))
+    alike = rows.groupBy("conflict_type", "car_window", "day", "episodes").agg(F.sum("car").alias("total"), F.count("*").alias("cars"))
+    total = F.sum(F.col("total").cast("decimal(28, 15)") * F.col("episodes").cast("decimal(9, 0)"))
+    return alike.groupBy("conflict_type", "car_window", "day").agg(total.alias("total"), F.sum(F.col("cars") * F.col("episodes")).alias("cars"))
 
 
-def onset_return_intervals(cars: DataFrame, episodes: DataFrame, draws: int = DRAWS, seed: int = 17) -> DataFrame:
+def onset_return_intervals(
+    cars: DataFrame, episodes: DataFrame, groups: DataFrame | None = None, draws: int = DRAWS, seed: int = 17
+) -> DataFrame:
     """Mean cumulative abnormal return per conflict type and window, with its 95% interval.
 
     Each group has at most one row for each calendar day, so its days go to
@@ -42,7 +53,7 @@ def onset_return_intervals(cars: DataFrame, episodes: DataFrame, draws: int = DR
     """
     day = F.struct("day", F.col("total").cast("double").alias("total"), "cars")
     groups = (
-        returns_by_onset_day(cars, episodes)
+        returns_by_onset_day(cars, episodes, groups)
         .groupBy("conflict_type", "car_window")
         .agg(
             F.sum("cars").alias("cars"),

@@ -127,54 +127,74 @@ def largest_companies_by_day(panel: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
+def onset_groups(aligned: DataFrame, *keys: str) -> DataFrame:
+    """Episodes by their onset days: ``onsets, landings, members``.
+
+    Episodes with the same onset days land on the same trading day in every
+    market, so what follows from those days is worked out once for all
+    ``members``.  There are about as many groups as calendar days, however
+    many episodes there are.  ``keys`` tell episodes apart.
+    """
+    landed = aligned.where(F.col("start_trading_date").isNotNull())
+    onsets = F.array_join(F.array_sort(F.collect_set(F.col("start_date3").cast("string"))), ",")
+    landings = F.collect_set(F.struct("country", "start_trading_date"))
+    episodes = landed.groupBy(*keys).agg(onsets.alias("onsets"), landings.alias("landings"))
+    return episodes.groupBy("onsets").agg(F.first("landings").alias("landings"), F.collect_list(F.struct(*keys)).alias("members"))
+
+
+def group_landings(groups: DataFrame) -> DataFrame:
+    """Landings of whole groups, with the columns that one episode's would have; the onset days stand for its id."""
+    return groups.select(F.col("onsets").alias("conflict_episode_id"), F.lit(0).alias("zero_episode"), F.inline("landings"))
+
+
+def for_each_episode(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` of groups, repeated for each of their episodes with an id."""
+    members = F.filter("members", lambda m: m["conflict_episode_id"].isNotNull())
+    joined = rows.join(groups.select("onsets", members.alias("members")), rows["conflict_episode_id"] == groups["onsets"])
+    return joined.select(F.inline("members"), *[rows[c] for c in rows.columns if c not in ("conflict_episode_id", "zero_episode")])
+
+
+def _surrounding_days(days: DataFrame, half_width: int, *values: str) -> DataFrame:
+    """``days`` with the ticker's days up to ``half_width`` before and after each one as the array ``around``.
+
+    Both have the day's number, ``pos`` and ``day_pos``.  The arrays are far
+    larger than Spark expects, so they are never broadcast.
+    """
+    in_order = Window.partitionBy("company_ticker").orderBy("trading_date")
+    numbered = days.withColumn("pos", F.row_number().over(in_order))
+    near = F.collect_list(F.struct(F.col("pos").alias("day_pos"), "trading_date", *values)).over(in_order.rowsBetween(-half_width, half_width))
+    return numbered.select("company_ticker", "trading_date", "pos", near.alias("around")).hint("merge")
+
+
+def _priced_days(panel: DataFrame) -> DataFrame:
+    """Each ticker's distinct panel days with its price, if there is just one."""
+    price, known = F.col("company_price"), F.col("company_ticker").isNotNull() & F.col("trading_date").isNotNull()
+    days = panel.where(known).groupBy("company_ticker", "trading_date").agg(F.min(price).alias("__least"), F.max(price).alias("price"))
+    return days.withColumn("price", F.when(F.col("__least") == F.col("price"), F.col("price"))).drop("__least")
+
+
+def _days_hit(panel: DataFrame, events: DataFrame) -> DataFrame:
+    """``events`` of a market's day for each ticker with a panel row there."""
+    return panel.select("company_ticker", "country", "trading_date").distinct().join(events, ["country", "trading_date"])
+
+
 def event_window_panel(aligned: DataFrame, panel: DataFrame, half_width: int = 10) -> DataFrame:
     """Each ticker's trading days -``half_width``..+``half_width`` around every landed episode.
 
-    A ticker's distinct panel days are numbered in order; the event day's
-    number plus each offset is matched by equality, so no inequality join
-    is needed.
+    A window depends on the ticker and the day alone, so it is built once for
+    each panel day and only then repeated for the episodes landing there.
     """
     events = (
         aligned.where(F.col("start_trading_date").isNotNull())
-        .select("conflict_episode_id", "zero_episode", "country", "start_trading_date")
-        .distinct()
+        .groupBy("country", F.col("start_trading_date").alias("trading_date"))
+        .agg(F.collect_set(F.struct("conflict_episode_id", "zero_episode")).alias("episodes"))
     )
-    ticker_days = panel.select("company_ticker", "trading_date").where(F.col("trading_date").isNotNull()).distinct()
-    numbered = ticker_days.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("company_ticker").orderBy("trading_date"))
-    )
-    prices = _single_price_days(panel, ["company_ticker"], "company_price")
-    in_market = panel.select("company_ticker", "country", "trading_date").distinct()
-    anchors = (
-        events.join(
-            in_market,
-            (events["country"] == in_market["country"])
-            & (events["start_trading_date"] == in_market["trading_date"]),
-        )
-        .select(events["conflict_episode_id"], events["zero_episode"], events["country"], "company_ticker", "trading_date")
-        .join(numbered, ["company_ticker", "trading_date"])
-        .select(
-            "conflict_episode_id",
-            "zero_episode",
-            "country",
-            "company_ticker",
-            F.explode(F.sequence(F.lit(-half_width), F.lit(half_width))).alias("rel_day"),
-            "pos",
-        )
-        .withColumn("pos", F.col("pos") + F.col("rel_day"))
+    windows = _surrounding_days(_priced_days(panel), half_width, "price")
+    days = _days_hit(panel, events).join(windows, ["company_ticker", "trading_date"]).select(
+        "country", "company_ticker", "episodes", "pos", F.inline("around")
     )
-    return (
-        anchors.join(numbered, ["company_ticker", "pos"])
-        .join(prices, ["company_ticker", "trading_date"], "left")
-        .select(
-            "conflict_episode_id",
-            "zero_episode",
-            "country",
-            "company_ticker",
-            F.col("rel_day").cast("int").alias("rel_day"),
-            "trading_date",
-            F.col("price").alias("company_price"),
-        )
+    return days.select("*", F.inline("episodes")).select(
+        "conflict_episode_id", "zero_episode", "country", "company_ticker", (F.col("day_pos") - F.col("pos")).alias("rel_day"), "trading_date", F.col("price").alias("company_price")
     )
 
 
@@ -189,42 +209,46 @@ def market_model_fit(
     """OLS intercept, slope and R squared of company on index returns before each event.
 
     Pairs are the distinct event-panel rows with an episode and an index.
-    Each pair's estimation window (``first_day``..``last_day`` calendar days
-    from the event day) is expanded to its days and matched to both return
-    series by equality; the regression sums are map-side combined.
+    The estimation window (``first_day``..``last_day`` calendar days from the
+    event day) moves along each series once, whatever the number of events,
+    and leaves one row of sums for each event day.
     """
+    series, day = ["company_ticker", "index_name", "country"], "trading_date"
     pairs = (
         events.where(F.col("conflict_episode_id").isNotNull() & F.col("index_name").isNotNull())
-        .select("conflict_episode_id", "zero_episode", "company_ticker", "index_name", "country", "trading_date")
+        .select("conflict_episode_id", "zero_episode", *series, day)
         .distinct()
     )
-    window_days = pairs.select(
-        "conflict_episode_id",
-        "zero_episode",
-        "company_ticker",
-        "index_name",
-        "country",
-        F.explode(
-            F.sequence(F.date_add("trading_date", first_day), F.date_add("trading_date", last_day))
-        ).alias("trading_date"),
-    )
-    obs = (
-        window_days.join(company_returns.select("company_ticker", "trading_date", "company_return"), ["company_ticker", "trading_date"])
-        .join(index_returns.select("index_name", "country", "trading_date", "index_return"), ["index_name", "country", "trading_date"])
-        .where(F.col("company_return").isNotNull() & F.col("index_return").isNotNull())
+    asked = pairs.select(*series, day).distinct()
+    both = (
+        asked.select(*series).distinct()
+        .join(company_returns.select("company_ticker", day, F.col("company_return").alias("y")), "company_ticker")
+        .join(index_returns.select("index_name", "country", day, F.col("index_return").alias("x")), ["index_name", "country", day])
+        .where(F.col("y").isNotNull() & F.col("x").isNotNull())
     )
-    y, x = F.col("company_return"), F.col("index_return")
-    fits = obs.groupBy("conflict_episode_id", "zero_episode", "company_ticker", "index_name").agg(
-        F.regr_count(y, x).alias("n"),
-        F.regr_intercept(y, x).alias("alpha"),
-        F.regr_slope(y, x).alias("beta"),
-        F.regr_r2(y, x).alias("r2"),
-        F.regr_sxx(y, x).alias("__sxx"),
-    )
-    return fits.where((F.col("n") >= min_obs) & (F.col("__sxx") > 0)).select(
+    span = Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first_day, last_day)
+    x, y = F.col("x"), F.col("y")
+    sums = {"n": F.count(x), "sx": F.sum(x), "sy": F.sum(y), "sxx": F.sum(x * x), "sxy": F.sum(x * y), "syy": F.sum(y * y)}
+    ends = {"x0": F.min(x), "x1": F.max(x), "y0": F.min(y), "y1": F.max(y)}
+    asked = asked.withColumn("__asked", F.lit(True))
+    moved = asked.join(both, [*series, day], "full").select(*series, day, "__asked", *[c.over(span).alias(k) for k, c in (sums | ends).items()])
+    # An episode with several event days for one index has the observations of them all.
+    merged = (
+        pairs.join(moved.where(F.col("__asked") & (F.col("n") > 0)), [*series, day])
+        .groupBy("conflict_episode_id", "zero_episode", "company_ticker", "index_name")
+        .agg(*[F.sum(k).alias(k) for k in sums], *[(F.min(k) if k.endswith("0") else F.max(k)).alias(k) for k in ends])
+        .where((F.col("n") >= min_obs) & (F.col("x0") < F.col("x1")))
+    )
+    spread = lambda both, a, b: F.col(both) - F.col(a) * F.col(b) / F.col("n")
+    beta = spread("sxy", "sx", "sy") / spread("sxx", "sx", "sx")
+    r2 = spread("sxy", "sx", "sy") * beta / spread("syy", "sy", "sy")
+    return merged.select(
         "conflict_episode_id", "zero_episode", "company_ticker", "index_name",
-        F.col("n").cast("bigint").alias("n"), "alpha", "beta", "r2",
-    )
+        F.col("n").cast("bigint").alias("n"),
+        ((F.col("sy") - beta * F.col("sx")) / F.col("n")).alias("alpha"),
+        beta.alias("beta"),
+        F.when(F.col("y0") == F.col("y1"), F.lit(1.0)).otherwise(r2).alias("r2"),
+    )
 
 
 def panel_with_abnormal_returns(
@@ -275,24 +299,35 @@ def panel_with_abnormal_returns(
 
 
 def abnormal_returns(
-    fits: DataFrame, windows: DataFrame, company_returns: DataFrame, index_returns: DataFrame
+    fits: DataFrame, landings: DataFrame, panel: DataFrame, company_returns: DataFrame, index_returns: DataFrame, half_width: int = 10
 ) -> DataFrame:
-    """Company return minus the fitted market-model return on each event-window day."""
-    rows = fits.join(windows, ["conflict_episode_id", "zero_episode", "company_ticker"])
+    """Company return minus the fitted market-model return on each day of the windows around ``landings``.
+
+    A window travels as one row and is split into days at the end.
+    """
+    dated = company_returns.where(F.col("company_return").isNotNull()).select("company_ticker", "trading_date", "company_return")
+    days = _priced_days(panel).join(dated, ["company_ticker", "trading_date"], "left")
+    windows = _surrounding_days(days, half_width, "company_return")
+    events = landings.select("conflict_episode_id", "zero_episode", "country", F.col("start_trading_date").alias("trading_date"))
+    rows = (
+        _days_hit(panel, events)
+        .join(windows, ["company_ticker", "trading_date"])
+        .select("conflict_episode_id", "zero_episode", "company_ticker", "country", "pos", "around")
+        .join(fits, ["conflict_episode_id", "zero_episode", "company_ticker"])
+        .select("conflict_episode_id", "zero_episode", "company_ticker", "index_name", "country", "alpha", "beta", "pos", F.inline("around"))
+    )
     return (
-        rows.join(company_returns.select("company_ticker", "trading_date", "company_return"), ["company_ticker", "trading_date"])
+        rows.where(F.col("company_return").isNotNull())
         .join(index_returns.select("index_name", "country", "trading_date", "index_return"), ["index_name", "country", "trading_date"])
-        .where(F.col("company_return").isNotNull() & F.col("index_return").isNotNull())
+        .where(F.col("index_return").isNotNull())
         .select(
             "conflict_episode_id",
             "zero_episode",
             "company_ticker",
             "index_name",
-            "rel_day",
+            (F.col("day_pos") - F.col("pos")).alias("rel_day"),
             "trading_date",
-            (F.col("company_return") - (F.col("alpha") + F.col("beta") * F.col("index_return"))).alias(
-                "abnormal_return"
-            ),
+            (F.col("company_return") - (F.col("alpha") + F.col("beta") * F.col("index_return"))).alias("abnormal_return"),
         )
     )
 
@@ -309,23 +344,54 @@ def cumulative_abnormal_returns(abnormal: DataFrame) -> DataFrame:
     )
 
 
-def car_by_news_spike(cars: DataFrame, onsets: DataFrame, multiplier: float = 1.3) -> DataFrame:
-    """Mean cumulative abnormal returns of events with and without a prior news spike."""
+def group_classes(groups: DataFrame, classes: DataFrame, keys: list[str]) -> DataFrame:
+    """How many ``episodes`` of each group are in each class.
+
+    ``classes`` has one class or several for an episode (``keys``), told by
+    its other columns; an episode without any counts with nulls.
+    """
+    members = groups.select("onsets", F.inline("members")).where(F.col("conflict_episode_id").isNotNull())
+    classed = members.join(classes, keys, "left").select(F.col("onsets").alias("conflict_episode_id"), *[c for c in classes.columns if c not in keys])
+    return classed.groupBy(*classed.columns).agg(F.count("*").alias("episodes"))
+
+
+def counted_statistics(rows: DataFrame, keys: list[str], value: str, *others: str) -> DataFrame:
+    """``pairs``, ``mean`` and sample deviation ``sd`` of ``value`` per ``keys``, each row counting for its ``episodes``.
+
+    ``others`` are columns without nulls, of which only the mean is returned.
+
+    Rows that count alike are summed up first; these few sums then give the
+    whole group's, without the loss of digits that plain sums of squares have.
+    """
+    v, n = F.col(value), F.col("n") * F.col("episodes")
+    parts = rows.where(v.isNotNull()).groupBy(*keys, "episodes").agg(
+        F.count(v).alias("n"), F.avg(v).alias("m"), F.var_pop(v).alias("v"), F.min(v).alias("least"), F.max(v).alias("most"), *[F.avg(c).alias(c) for c in others]
+    )
+    whole = Window.partitionBy(*keys)
+    parts = parts.withColumn("mean", F.sum(n * F.col("m")).over(whole) / F.sum(n).over(whole))
+    squares = F.sum(n * (F.col("v") + (F.col("m") - F.col("mean")) ** 2))
+    equal = F.min("least") == F.max("most")
+    sd = F.when(F.sum(n) > 1, F.when(equal, F.lit(0.0)).otherwise(F.sqrt(squares / (F.sum(n) - 1))))
+    return parts.groupBy(*keys).agg(F.sum(n).alias("pairs"), F.first("mean").alias("mean"), sd.alias("sd"), *[(F.sum(n * F.col(c)) / F.sum(n)).alias(c) for c in others])
+
+
+def car_by_news_spike(cars: DataFrame, groups: DataFrame, onsets: DataFrame, multiplier: float = 1.3) -> DataFrame:
+    """Mean cumulative abnormal returns of events with and without a prior news spike.
+
+    ``cars`` has the returns of whole ``groups``, which count for each of their episodes.
+    """
     spiked_ids = (
         onsets.where(F.col("multiplier") == multiplier)
         .select("conflict_episode_id")
         .distinct()
         .withColumn("__spiked", F.lit(True))
     )
+    counted = cars.join(group_classes(groups, spiked_ids, ["conflict_episode_id"]), "conflict_episode_id")
+    n = F.col("episodes")
+    mean = lambda c: F.sum(n * F.col(c)) / F.sum(F.when(F.col(c).isNotNull(), n))
     return (
-        cars.join(spiked_ids, "conflict_episode_id", "left")
-        .withColumn("spiked", F.coalesce("__spiked", F.lit(False)))
-        .groupBy("spiked")
-        .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.avg("car_m1_p1").alias("mean_car_m1_p1"),
-            F.avg("car_0_p5").alias("mean_car_0_p5"),
-        )
+        counted.groupBy(F.coalesce("__spiked", F.lit(False)).alias("spiked"))
+        .agg(F.sum(n).alias("pairs"), mean("car_m1_p1").alias("mean_car_m1_p1"), mean("car_0_p5").alias("mean_car_0_p5"))
     )
 
 
@@ -333,6 +399,7 @@ def news_spike_vs_official_reaction(
     events: DataFrame,
     cars: DataFrame,
     fits: DataFrame,
+    groups: DataFrame,
     spikes: DataFrame,
     panel: DataFrame,
     company_returns: DataFrame,
@@ -341,45 +408,55 @@ def news_spike_vs_official_reaction(
     """Per spike multiplier, abnormal returns around the first news spike against those around the official onset.
 
     Both sides span three days and use the market model of the official
-    event.  A pair needs a spike before the event day on which the company traded.
+    event.  A pair needs a spike before the event day on which the company
+    traded.  ``events``, ``cars`` and ``fits`` are those of whole ``groups``.
+    The returns around a day are summed once for all spikes of that day.
     """
-    keys = ["conflict_episode_id", "zero_episode", "company_ticker", "index_name"]
+    keys = ["conflict_episode_id", "company_ticker", "index_name"]
     official = (
-        events.where(F.col("conflict_episode_id").isNotNull() & F.col("index_name").isNotNull())
-        .select(*keys, "country", F.col("trading_date").alias("event_date"))
-        .distinct()
+        events.where(F.col("index_name").isNotNull())
+        .groupBy(*keys, "country")
+        .agg(F.collect_set("trading_date").alias("event_days"))
         .join(cars.where(F.col("car_m1_p1").isNotNull()).select(*keys, "car_m1_p1"), keys)
         .join(fits.select(*keys, "alpha", "beta"), keys)
     )
-    traded = panel.select("company_ticker", F.col("trading_date").alias("spike_date")).dropna().distinct()
-    w = Window.partitionBy("company_ticker").orderBy("spike_date")
-    around = F.array_compact(F.array(F.lag("spike_date").over(w), "spike_date", F.lead("spike_date").over(w)))
-    news_days = (
-        official.join(
-            spikes.select("conflict_episode_id", "country", "multiplier", F.col("start_trading_date").alias("spike_date")),
-            ["conflict_episode_id", "country"],
-        )
-        .where(F.col("spike_date") < F.col("event_date"))
-        .join(traded.withColumn("days", around), ["company_ticker", "spike_date"])
-        .withColumn("trading_date", F.explode("days"))
-        .join(company_returns.select("company_ticker", "trading_date", "company_return"), ["company_ticker", "trading_date"])
+    dated = company_returns.where(F.col("company_return").isNotNull()).select("company_ticker", "trading_date", "company_return")
+    traded = _surrounding_days(_priced_days(panel).join(dated, ["company_ticker", "trading_date"], "left"), 1, "company_return")
+    around = (
+        traded.select("company_ticker", F.col("trading_date").alias("spike_date"), F.inline("around"))
+        .where(F.col("company_return").isNotNull())
+        .join(events.where(F.col("index_name").isNotNull()).select("company_ticker", "index_name", "country").distinct(), "company_ticker")
         .join(index_returns.select("index_name", "country", "trading_date", "index_return"), ["index_name", "country", "trading_date"])
-        .where(F.col("company_return").isNotNull() & F.col("index_return").isNotNull())
+        .where(F.col("index_return").isNotNull())
+        .groupBy("company_ticker", "index_name", "country", "spike_date")
+        .agg(F.count("*").alias("days"), F.sum("company_return").alias("company_sum"), F.sum("index_return").alias("index_sum"))
     )
-    pairs = news_days.groupBy(*keys, "country", "multiplier").agg(
-        F.first("car_m1_p1").alias("official_car"),
-        F.sum(F.col("company_return") - (F.col("alpha") + F.col("beta") * F.col("index_return"))).alias("news_car"),
+    spiked = spikes.where(F.col("start_trading_date").isNotNull()).select(
+        "conflict_episode_id", "country", "multiplier", F.col("start_trading_date").alias("spike_date")
     )
-    difference = F.col("news_car") - F.col("official_car")
-    compared = pairs.groupBy("multiplier").agg(
-        F.count("*").alias("pairs"),
-        F.avg("official_car").alias("mean_official"),
-        F.avg("news_car").alias("mean_news"),
-        F.avg(difference).alias("mean_difference"),
-        F.stddev_samp(difference).alias("sd_difference"),
+    counted = group_classes(groups, spiked, ["conflict_episode_id"]).where(F.col("spike_date").isNotNull())
+    # With several event days after the spike, its days count for each.
+    times = F.size(F.filter("event_days", lambda d: d > F.col("spike_date")))
+    news_car = F.col("company_sum") - (F.col("days") * F.col("alpha") + F.col("beta") * F.col("index_sum"))
+    pairs = (
+        official.join(counted, ["conflict_episode_id", "country"])
+        .withColumn("times", times)
+        .where(F.col("times") > 0)
+        .select("company_ticker", "index_name", "country", "spike_date", "multiplier", "episodes", "times", "alpha", "beta", "car_m1_p1")
+        .join(around, ["company_ticker", "index_name", "country", "spike_date"])
+        .select("multiplier", "episodes", F.col("car_m1_p1").alias("official_car"), (F.col("times") * news_car).alias("news_car"))
+        .withColumn("difference", F.col("news_car") - F.col("official_car"))
+    )
+    t_stat = F.when(F.col("sd") > 0, F.col("mean") / (F.col("sd") / F.sqrt("pairs")))
+    return counted_statistics(pairs, ["multiplier"], "difference", "official_car", "news_car").select(
+        "multiplier",
+        "pairs",
+        F.col("official_car").alias("mean_official"),
+        F.col("news_car").alias("mean_news"),
+        F.col("mean").alias("mean_difference"),
+        F.col("sd").alias("sd_difference"),
+        t_stat.alias("t_stat"),
     )
-    t_stat = F.col("mean_difference") / (F.col("sd_difference") / F.sqrt("pairs"))
-    return compared.withColumn("t_stat", F.when(F.col("sd_difference") > 0, t_stat))
 
 
 def market_event_returns(aligned: DataFrame, index_returns: DataFrame) -> DataFrame:
@@ -422,37 +499,26 @@ def sampled_company_days(panel: DataFrame, fraction: float = 0.1, seed: int = 7)
 CAR_WINDOWS = (("m1_p1", "car_m1_p1"), ("0_p5", "car_0_p5"), ("m10_p10", "car_m10_p10"))
 
 
-def car_significance(cars: DataFrame, episodes: DataFrame) -> DataFrame:
+def car_significance(cars: DataFrame, groups: DataFrame, episodes: DataFrame) -> DataFrame:
     """Cross-sectional test of cumulative abnormal returns per window and conflict type.
 
-    Each company-event CAR is classed by its episode's type (international,
-    internal, unknown) and also counted in ``all``.  Per window and class:
-    ``pairs`` with a CAR, mean, sample deviation and the t statistic
+    ``cars`` has the returns of whole ``groups``; each counts for every
+    episode of its group, classed by the episode's type (international,
+    internal, unknown), and also in ``all``.  Per window and class: ``pairs``
+    with a CAR, mean, sample deviation and the t statistic
     mean / (sd / sqrt(pairs)), null below two pairs or with zero deviation.
     """
-    kinds = episodes.groupBy("conflict_episode_id", "zero_episode").agg(
-        F.max("type_start_international").alias("__intl")
-    )
     kind = (
         F.when(F.col("__intl") == 1, F.lit("international"))
         .when(F.col("__intl") == 0, F.lit("internal"))
         .otherwise(F.lit("unknown"))
     )
+    kinds = episodes.groupBy("conflict_episode_id", "zero_episode").agg(F.max("type_start_international").alias("__intl"))
+    classes = group_classes(groups, kinds, ["conflict_episode_id", "zero_episode"]).withColumn("__kind", F.explode(F.array(F.lit("all"), kind)))
+    counted = classes.groupBy("conflict_episode_id", "__kind").agg(F.sum("episodes").alias("episodes"))
     stacked = ", ".join(f"'{label}', {col}" for label, col in CAR_WINDOWS)
-    long = (
-        cars.join(kinds, ["conflict_episode_id", "zero_episode"], "left")
-        .withColumn("__kind", kind)
-        .selectExpr("__kind", f"stack({len(CAR_WINDOWS)}, {stacked}) AS (car_window, car)")
-        .where(F.col("car").isNotNull())
-        .select("car_window", F.explode(F.array(F.lit("all"), F.col("__kind"))).alias("conflict_type"), "car")
-    )
-    stats = long.groupBy("car_window", "conflict_type").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg("car").alias("mean_car"),
-        F.stddev_samp("car").alias("sd_car"),
-    )
-    t_stat = F.when(
-        (F.col("pairs") >= 2) & (F.col("sd_car") > 0),
-        F.col("mean_car") / (F.col("sd_car") / F.sqrt(F.col("pairs").cast("double"))),
-    )
-    return stats.withColumn("t_stat", t_stat)
+    long = cars.join(counted, "conflict_episode_id").selectExpr("__kind AS conflict_type", "episodes", f"stack({len(CAR_WINDOWS)}, {stacked}) AS (car_window, car)")
+    t_stat = F.when((F.col("pairs") >= 2) & (F.col("sd") > 0), F.col("mean") / (F.col("sd") / F.sqrt(F.col("pairs").cast("double"))))
+    return counted_statistics(long, ["car_window", "conflict_type"], "car").select(
+        "car_window", "conflict_type", "pairs", F.col("mean").alias("mean_car"), F.col("sd").alias("sd_car"), t_stat.alias("t_stat")
+    )
