@@ -440,20 +440,14 @@ def spike_alerts(daily: DataFrame, trailing_days: int = 30, min_articles: int =
     """Days whose count is at least ``min_articles`` and above mean + k x sd of the trailing days.
 
     The baseline covers the ``trailing_days`` days before, a day without
-    articles counting 0; sd is the sample deviation.  Each day's count is
-    spread to the days whose baseline it falls in, so only days with
-    articles and their trailing windows are touched, whatever a conflict's
-    share of the articles.  The threshold test runs on exact decimal sums.
+    articles counting 0; sd is the sample deviation.  It moves along a
+    conflict's days, of which there are no more than calendar days, whatever
+    its share of the articles.  The threshold test runs on exact decimal sums.
     """
-    spread = daily.select(
-        "conflict_id",
-        F.explode(F.sequence(F.lit(1), F.lit(trailing_days))).alias("lag"),
-        "day",
-        F.col("articles").cast("bigint").alias("n"),
-    ).select("conflict_id", F.date_add("day", F.col("lag")).alias("day"), "n")
-    sums = spread.groupBy("conflict_id", "day").agg(
-        F.sum("n").alias("s1"), F.sum(F.col("n").cast("decimal(18,0)") * F.col("n").cast("decimal(18,0)")).alias("s2")
-    )
+    before = Window.partitionBy("conflict_id").orderBy(F.unix_date("day")).rangeBetween(-trailing_days, -1)
+    dated = F.col("conflict_id").isNotNull() & F.col("day").isNotNull()
+    count = F.when(dated, F.col("articles").cast("decimal(18,0)"))
+    summed = daily.withColumns({"s1": F.sum(count).over(before), "s2": F.sum(count * count).over(before)})
     d = trailing_days
     s1 = F.coalesce("s1", F.lit(0)).cast("decimal(18,0)")
     s2 = F.coalesce("s2", F.lit(0)).cast("decimal(36,0)")
@@ -463,8 +457,7 @@ def spike_alerts(daily: DataFrame, trailing_days: int = 30, min_articles: int =
     spread_sq = F.lit(d) * s2 - s1 * s1
     excess = F.lit(d) * n - s1
     above = (excess > 0) & (excess * excess * F.lit(d - 1) > F.lit(k * k * d) * spread_sq)
-    joined = daily.join(sums, ["conflict_id", "day"], "left")
-    return joined.where((n >= min_articles) & above).select(
+    return summed.where((n >= min_articles) & above).select(
         "conflict_id",
         "day",
         "articles",
