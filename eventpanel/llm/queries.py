@@ -15,9 +15,9 @@ from eventpanel.llm.near_duplicates import near_duplicate_groups
 from eventpanel.llm.packing import pack_documents, word_vocabulary
 from eventpanel.llm.personal_data import KINDS, find_personal_data
 from eventpanel.llm.quality import judge_quality
-from eventpanel.llm.resharding import reshard, stored_bytes
+from eventpanel.llm.resharding import reshard, rewrite_affected
 from eventpanel.llm.token_counts import byte_vocabulary, count_tokens
-from eventpanel.sources.tables import table_path
+from eventpanel.sources.tables import new_run_dir, table_path
 
 SHARDS = 16
 MOST_TOKENS = 1024
@@ -32,17 +32,14 @@ def _sha256(text: Column) -> Column:
 
 
 def shard_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread documents stored by source over 16 shards of nearly equal bytes."""
-    documents = _documents(spark, data_dir).select(
-        "doc_id",
-        "source",
-        stored_bytes(F.col("text")).alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
+    """Spread documents stored by source over 16 shards of nearly equal bytes, and write the shards that change."""
+    documents = _documents(spark, data_dir)
     by_source = F.pmod(F.xxhash64("source"), F.lit(SHARDS))
-    placed = reshard(spark, documents, by_source, [1.0] * SHARDS, size=F.col("size"))
+    placed = reshard(spark, documents, by_source, [1.0] * SHARDS)
+    rewrite_affected(spark, placed, f"{new_run_dir(spark, 'shard_by_bytes')}/shards")
+    text_crc32 = F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("text_crc32")
     return placed.select(
-        "row.doc_id", "row.size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+        "row.doc_id", "size", text_crc32, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )
 
 
