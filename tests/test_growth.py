@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventpanel.plans import returns
+from eventpanel.plans import news, returns
+from eventpanel.sources.schemas import NEWS_COVERAGE, PANEL_COLUMNS
 
 DAY = dt.date(2020, 6, 1)
 
@@ -38,3 +39,10 @@ def test_counted_statistics_equal_those_of_repeated_rows(spark):
     for k, n, mean, sd in plain.collect():
         assert found[k].pairs == n and abs(found[k]["mean"] - mean) < 1e-12 and abs(found[k].sd - sd) < 1e-12
     assert found["y"].sd == 0
+
+
+def test_news_panel_keeps_rows_of_a_date_together(spark):
+    panel = spark.createDataFrame([], ", ".join(f"{c} {'date' if c == 'trading_date' else 'string'}" for c in PANEL_COLUMNS))
+    days = spark.createDataFrame([(DAY,)], "trading_date date").join(panel.drop("trading_date"), how="left")
+    joined = news.news_panel(days, spark.createDataFrame([], NEWS_COVERAGE))
+    assert "strategy=merge" in plan_of(joined)
