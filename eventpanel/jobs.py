@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpanel.operators import broadcast_if_small
 from eventpanel.plans import (
     align,
     article_base,
@@ -136,6 +137,7 @@ class Study:
     def group_panel(self) -> DataFrame:
         """Company-days on which a group of episodes lands."""
         landings = returns.group_landings(self.onset_groups).withColumnRenamed("start_trading_date", "trading_date")
+        landings = broadcast_if_small(landings, returns.MAX_BROADCAST_DAYS)
         return self.panel.select("company_ticker", "index_name", "country", "trading_date").join(landings, ["country", "trading_date"])
 
     @cached_property
@@ -147,6 +149,19 @@ class Study:
         landings = returns.group_landings(self.onset_groups)
         return returns.abnormal_returns(self.group_fits, landings, self.panel, self.company_returns, self.index_returns)
 
+    @cached_property
+    def fits(self) -> DataFrame:
+        return returns.for_each_episode(self.group_fits, self.onset_groups)
+
+    @cached_property
+    def abnormal(self) -> DataFrame:
+        return returns.for_each_episode(self.group_abnormal, self.onset_groups)
+
+    @cached_property
+    def group_cars(self) -> DataFrame:
+        landings = returns.group_landings(self.onset_groups)
+        return returns.cumulative_abnormal_returns(self.group_fits, landings, self.panel, self.company_returns, self.index_returns)
+
 
 class DeliveredStudy(Study):
     """A study whose conflict years, arms screen and news coverage come from delivered workbooks."""
@@ -565,8 +580,7 @@ def event_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model intercept, slope and fit per ticker and event."""
-    s = _study(spark, data_dir, "market_model_fit", reuse=RETURN_INPUTS)
-    return returns.for_each_episode(s.group_fits, s.onset_groups)
+    return _study(spark, data_dir, "market_model_fit", reuse=RETURN_INPUTS).fits
 
 
 def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -578,21 +592,19 @@ def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily abnormal returns around each event."""
-    s = _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS)
-    return returns.for_each_episode(s.group_abnormal, s.onset_groups)
+    return _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS).abnormal
 
 
 def cumulative_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative abnormal returns over short windows per ticker and event."""
     s = _study(spark, data_dir, "cumulative_abnormal_returns", reuse=RETURN_INPUTS)
-    return returns.for_each_episode(returns.cumulative_abnormal_returns(s.group_abnormal), s.onset_groups)
+    return returns.for_each_episode(s.group_cars, s.onset_groups)
 
 
 def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns of events with and without a prior news spike."""
     s = _study(spark, data_dir, "car_by_news_spike", reuse=RETURN_INPUTS)
-    cars = returns.cumulative_abnormal_returns(s.group_abnormal)
-    return returns.car_by_news_spike(cars, s.onset_groups, news.unofficial_onsets(s.coverage))
+    return returns.car_by_news_spike(s.group_cars, s.onset_groups, news.unofficial_onsets(s.coverage))
 
 
 def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,7 +613,7 @@ def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataF
     onsets = news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles))
     return returns.news_spike_vs_official_reaction(
         s.group_panel,
-        returns.cumulative_abnormal_returns(s.group_abnormal),
+        s.group_cars,
         s.group_fits,
         s.onset_groups,
         news.spike_onsets_aligned(onsets, s.markets, s.calendar),
@@ -628,14 +640,14 @@ def pooled_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def onset_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns around onsets with bootstrap intervals that resample onset days."""
     s = _study(spark, data_dir, "onset_return_intervals", reuse=("episodes", *RETURN_INPUTS))
-    cars = materialize(spark, returns.cumulative_abnormal_returns(s.group_abnormal), f"{s.run_dir}/cars")
+    cars = materialize(spark, s.group_cars, f"{s.run_dir}/cars")
     return intervals.onset_return_intervals(cars, s.episodes, s.onset_groups)
 
 
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
     s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))
-    return returns.car_significance(returns.cumulative_abnormal_returns(s.group_abnormal), s.onset_groups, s.episodes)
+    return returns.car_significance(s.group_cars, s.onset_groups, s.episodes)
 
 
 def market_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventpanel.operators import broadcast_if_small
+
+# Most rows of a calendar-sized table (index returns, landings, episodes) that are sent to every task.
+MAX_BROADCAST_DAYS = 500_000
+# Columns of the cumulative returns, with the trading days that each one spans.
+CAR_SPANS = {"car_m1_p1": (-1, 1), "car_0_p5": (0, 5), "car_m10_p10": (-10, 10)}
+
 
 def _single_price_days(df: DataFrame, keys: list[str], price: str) -> DataFrame:
     """One row per series-day with exactly one distinct non-null price.
@@ -149,9 +156,10 @@ def group_landings(groups: DataFrame) -> DataFrame:
 
 def for_each_episode(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """``rows`` of groups, repeated for each of their episodes with an id."""
-    members = F.filter("members", lambda m: m["conflict_episode_id"].isNotNull())
-    joined = rows.join(groups.select("onsets", members.alias("members")), rows["conflict_episode_id"] == groups["onsets"])
-    return joined.select(F.inline("members"), *[rows[c] for c in rows.columns if c not in ("conflict_episode_id", "zero_episode")])
+    members = groups.select("onsets", F.inline("members")).where(F.col("conflict_episode_id").isNotNull())
+    shared = rows.drop("zero_episode").withColumnRenamed("conflict_episode_id", "onsets")
+    joined = shared.join(broadcast_if_small(members, MAX_BROADCAST_DAYS), "onsets")
+    return joined.select(*[c for c in members.columns if c != "onsets"], *[c for c in shared.columns if c != "onsets"])
 
 
 def _surrounding_days(days: DataFrame, half_width: int, *values: str) -> DataFrame:
@@ -210,32 +218,30 @@ def market_model_fit(
 
     Pairs are the distinct event-panel rows with an episode and an index.
     The estimation window (``first_day``..``last_day`` calendar days from the
-    event day) moves along each series once, whatever the number of events,
-    and leaves one row of sums for each event day.
+    event day) moves along each series once, whatever the number of events.
+    Events lie among the days of their series, so that one shuffle brings
+    together all that a model takes.
     """
     series, day = ["company_ticker", "index_name", "country"], "trading_date"
-    pairs = (
-        events.where(F.col("conflict_episode_id").isNotNull() & F.col("index_name").isNotNull())
-        .select("conflict_episode_id", "zero_episode", *series, day)
-        .distinct()
-    )
-    asked = pairs.select(*series, day).distinct()
+    event = ["conflict_episode_id", "zero_episode"]
+    pairs = events.where(F.col("conflict_episode_id").isNotNull() & F.col("index_name").isNotNull()).select(*event, *series, day)
     both = (
-        asked.select(*series).distinct()
-        .join(company_returns.select("company_ticker", day, F.col("company_return").alias("y")), "company_ticker")
-        .join(index_returns.select("index_name", "country", day, F.col("index_return").alias("x")), ["index_name", "country", day])
+        company_returns.select("company_ticker", day, F.col("company_return").alias("y"))
+        .join(broadcast_if_small(pairs.select(*series).distinct()), "company_ticker")
+        .join(broadcast_if_small(index_returns.select("index_name", "country", day, F.col("index_return").alias("x")), MAX_BROADCAST_DAYS), ["index_name", "country", day])
         .where(F.col("y").isNotNull() & F.col("x").isNotNull())
     )
+    rows = pairs.unionByName(both, allowMissingColumns=True).repartition("company_ticker", "index_name")
+    rows = rows.groupBy(*event, *series, day).agg(F.max("x").alias("x"), F.max("y").alias("y"))
     span = Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first_day, last_day)
     x, y = F.col("x"), F.col("y")
     sums = {"n": F.count(x), "sx": F.sum(x), "sy": F.sum(y), "sxx": F.sum(x * x), "sxy": F.sum(x * y), "syy": F.sum(y * y)}
     ends = {"x0": F.min(x), "x1": F.max(x), "y0": F.min(y), "y1": F.max(y)}
-    asked = asked.withColumn("__asked", F.lit(True))
-    moved = asked.join(both, [*series, day], "full").select(*series, day, "__asked", *[c.over(span).alias(k) for k, c in (sums | ends).items()])
+    moved = rows.select(*event, *series, *[c.over(span).alias(k) for k, c in (sums | ends).items()])
     # An episode with several event days for one index has the observations of them all.
     merged = (
-        pairs.join(moved.where(F.col("__asked") & (F.col("n") > 0)), [*series, day])
-        .groupBy("conflict_episode_id", "zero_episode", "company_ticker", "index_name")
+        moved.where(F.col("conflict_episode_id").isNotNull() & (F.col("n") > 0))
+        .groupBy(*event, "company_ticker", "index_name")
         .agg(*[F.sum(k).alias(k) for k in sums], *[(F.min(k) if k.endswith("0") else F.max(k)).alias(k) for k in ends])
         .where((F.col("n") >= min_obs) & (F.col("x0") < F.col("x1")))
     )
@@ -332,15 +338,51 @@ def abnormal_returns(
     )
 
 
-def cumulative_abnormal_returns(abnormal: DataFrame) -> DataFrame:
-    """Sums of abnormal returns over days -1..1, 0..5 and -10..10 per company and event."""
-    rel = F.col("rel_day")
-    ar = F.col("abnormal_return")
-    return abnormal.groupBy("conflict_episode_id", "zero_episode", "company_ticker", "index_name").agg(
-        F.sum(F.when(rel.between(-1, 1), ar)).alias("car_m1_p1"),
-        F.sum(F.when(rel.between(0, 5), ar)).alias("car_0_p5"),
-        F.sum(F.when(rel.between(-10, 10), ar)).alias("car_m10_p10"),
-        F.count(F.when(rel.between(-10, 10), 1)).alias("days"),
+def _sums_around(panel: DataFrame, company_returns: DataFrame, index_returns: DataFrame, spans: dict[str, tuple[int, int]]) -> DataFrame:
+    """For each day of a ticker and each of its indices, the returns on the trading days around it.
+
+    ``spans`` names the spans; each gives a struct of the ``days`` with both
+    returns and their sums ``company`` and ``index``.  Windows move along
+    the ticker's days, so no day is repeated for those around it.  Only days
+    on which the ticker has a panel row in ``country`` are returned.
+    """
+    ticker, day = "company_ticker", "trading_date"
+    known = panel.where(F.col(ticker).isNotNull() & F.col(day).isNotNull())
+    indices = known.where(F.col("index_name").isNotNull()).select(ticker, "index_name").distinct()
+    series = indices.join(known.where(F.col("country").isNotNull()).select(ticker, "country").distinct(), ticker)
+    listed = known.groupBy(ticker, day).agg(F.collect_set("country").alias("countries"))
+    rows = (
+        listed.join(company_returns.select(ticker, day, F.col("company_return").alias("y")), [ticker, day], "left")
+        .join(broadcast_if_small(series), ticker)
+        .join(broadcast_if_small(index_returns.select("index_name", "country", day, F.col("index_return").alias("x")), MAX_BROADCAST_DAYS), ["index_name", "country", day], "left")
+        .select(ticker, "index_name", "country", day, F.array_contains("countries", F.col("country")).alias("listed"), "x", "y")
+    )
+    in_order = Window.partitionBy(ticker, "index_name", "country").orderBy(day)
+    counted = F.col("x").isNotNull() & F.col("y").isNotNull()
+    sums = {"days": F.count(F.when(counted, 1)), "company": F.sum(F.when(counted, F.col("y"))), "index": F.sum(F.when(counted, F.col("x")))}
+    around = [F.struct(*[c.over(in_order.rowsBetween(*span)).alias(k) for k, c in sums.items()]).alias(name) for name, span in spans.items()]
+    return rows.select(ticker, "index_name", "country", day, "listed", *around).where("listed").drop("listed")
+
+
+def cumulative_abnormal_returns(
+    fits: DataFrame, landings: DataFrame, panel: DataFrame, company_returns: DataFrame, index_returns: DataFrame
+) -> DataFrame:
+    """Sums of abnormal returns over days -1..1, 0..5 and -10..10 per company and event.
+
+    The market model is a line, so the sum of abnormal returns follows from
+    the sums of both returns, and no row for each day is needed.
+    """
+    keys = ["conflict_episode_id", "zero_episode", "company_ticker", "index_name"]
+    events = landings.select("conflict_episode_id", "zero_episode", "country", F.col("start_trading_date").alias("trading_date"))
+    sums = _sums_around(panel, company_returns, index_returns, CAR_SPANS)
+    landed = sums.join(broadcast_if_small(events, MAX_BROADCAST_DAYS), ["country", "trading_date"]).where("car_m10_p10.days > 0")
+    total = lambda span, k: F.sum(f"{span}.{k}")
+    sum_of = lambda span: total(span, "company") - (total(span, "days") * F.first("alpha") + F.first("beta") * total(span, "index"))
+    return (
+        landed.select(*keys, *CAR_SPANS)
+        .join(fits.select(*keys, "alpha", "beta"), keys)
+        .groupBy(*keys)
+        .agg(*[sum_of(span).alias(span) for span in CAR_SPANS], total("car_m10_p10", "days").alias("days"))
     )
 
 
@@ -420,16 +462,10 @@ def news_spike_vs_official_reaction(
         .join(cars.where(F.col("car_m1_p1").isNotNull()).select(*keys, "car_m1_p1"), keys)
         .join(fits.select(*keys, "alpha", "beta"), keys)
     )
-    dated = company_returns.where(F.col("company_return").isNotNull()).select("company_ticker", "trading_date", "company_return")
-    traded = _surrounding_days(_priced_days(panel).join(dated, ["company_ticker", "trading_date"], "left"), 1, "company_return")
     around = (
-        traded.select("company_ticker", F.col("trading_date").alias("spike_date"), F.inline("around"))
-        .where(F.col("company_return").isNotNull())
-        .join(events.where(F.col("index_name").isNotNull()).select("company_ticker", "index_name", "country").distinct(), "company_ticker")
-        .join(index_returns.select("index_name", "country", "trading_date", "index_return"), ["index_name", "country", "trading_date"])
-        .where(F.col("index_return").isNotNull())
-        .groupBy("company_ticker", "index_name", "country", "spike_date")
-        .agg(F.count("*").alias("days"), F.sum("company_return").alias("company_sum"), F.sum("index_return").alias("index_sum"))
+        _sums_around(panel, company_returns, index_returns, {"near": (-1, 1)})
+        .where("near.days > 0")
+        .select("company_ticker", "index_name", "country", F.col("trading_date").alias("spike_date"), F.col("near.days").alias("days"), F.col("near.company").alias("company_sum"), F.col("near.index").alias("index_sum"))
     )
     spiked = spikes.where(F.col("start_trading_date").isNotNull()).select(
         "conflict_episode_id", "country", "multiplier", F.col("start_trading_date").alias("spike_date")

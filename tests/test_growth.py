@@ -46,3 +46,19 @@ def test_news_panel_keeps_rows_of_a_date_together(spark):
     days = spark.createDataFrame([(DAY,)], "trading_date date").join(panel.drop("trading_date"), how="left")
     joined = news.news_panel(days, spark.createDataFrame([], NEWS_COVERAGE))
     assert "strategy=merge" in plan_of(joined)
+
+
+def test_cumulative_returns_need_no_row_for_each_day(spark):
+    days = [DAY + dt.timedelta(k) for k in range(30)]
+    company = spark.createDataFrame([("T", d, k / 100) for k, d in enumerate(days) if k != 14], "company_ticker string, trading_date date, company_return double")
+    index = spark.createDataFrame([("I", "US", d, k / 50) for k, d in enumerate(days) if k != 16], "index_name string, country string, trading_date date, index_return double")
+    panel = spark.createDataFrame([("T", "I", "US", d) for d in days], "company_ticker string, index_name string, country string, trading_date date")
+    fits = spark.createDataFrame([("e", 0, "T", "I", 0.1, 2.0)], "conflict_episode_id string, zero_episode int, company_ticker string, index_name string, alpha double, beta double")
+    landings = spark.createDataFrame([("e", 0, "US", days[15])], "conflict_episode_id string, zero_episode int, country string, start_trading_date date")
+    cars = returns.cumulative_abnormal_returns(fits, landings, panel, company, index)
+    assert "Generate" not in plan_of(cars)
+    abnormal = {k - 15: k / 100 - (0.1 + 2 * k / 50) for k in range(5, 26) if k not in (14, 16)}
+    found = cars.first()
+    for name, (first, last) in returns.CAR_SPANS.items():
+        assert abs(found[name] - sum(v for k, v in abnormal.items() if first <= k <= last)) < 1e-12
+    assert found.days == len(abnormal)
