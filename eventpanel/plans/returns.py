@@ -8,6 +8,8 @@ equi-joins on generated day or position keys rather than inequality joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,16 +164,16 @@ def for_each_episode(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select(*[c for c in members.columns if c != "onsets"], *[c for c in shared.columns if c != "onsets"])
 
 
-def _surrounding_days(days: DataFrame, half_width: int, *values: str) -> DataFrame:
+def _surrounding_days(days: DataFrame, half_width: int, *values: str, keep: Sequence[str] = ()) -> DataFrame:
     """``days`` with the ticker's days up to ``half_width`` before and after each one as the array ``around``.
 
-    Both have the day's number, ``pos`` and ``day_pos``.  The arrays are far
+    Both have the day's number, ``pos`` and ``day_pos``; columns to ``keep`` stay with the day itself.  The arrays are far
     larger than Spark expects, so they are never broadcast.
     """
     in_order = Window.partitionBy("company_ticker").orderBy("trading_date")
     numbered = days.withColumn("pos", F.row_number().over(in_order))
     near = F.collect_list(F.struct(F.col("pos").alias("day_pos"), "trading_date", *values)).over(in_order.rowsBetween(-half_width, half_width))
-    return numbered.select("company_ticker", "trading_date", "pos", near.alias("around")).hint("merge")
+    return numbered.select("company_ticker", "trading_date", "pos", *keep, near.alias("around")).hint("merge")
 
 
 def _priced_days(panel: DataFrame) -> DataFrame:
@@ -191,16 +193,19 @@ def event_window_panel(aligned: DataFrame, panel: DataFrame, half_width: int = 1
 
     A window depends on the ticker and the day alone, so it is built once for
     each panel day and only then repeated for the episodes landing there.
+    The merge join by market and day keeps the rows of an event day together
+    and the episodes of a window's day side by side: what they share is
+    stored once for many rows.
     """
     events = (
         aligned.where(F.col("start_trading_date").isNotNull())
         .groupBy("country", F.col("start_trading_date").alias("trading_date"))
-        .agg(F.collect_set(F.struct("conflict_episode_id", "zero_episode")).alias("episodes"))
-    )
-    windows = _surrounding_days(_priced_days(panel), half_width, "price")
-    days = _days_hit(panel, events).join(windows, ["company_ticker", "trading_date"]).select(
-        "country", "company_ticker", "episodes", "pos", F.inline("around")
+        .agg(F.array_sort(F.collect_set(F.struct("conflict_episode_id", "zero_episode"))).alias("episodes"))
     )
+    markets = panel.groupBy("company_ticker", "trading_date").agg(F.collect_set("country").alias("countries"))
+    windows = _surrounding_days(_priced_days(panel).join(markets, ["company_ticker", "trading_date"]), half_width, "price", keep=["countries"])
+    listed = windows.select("company_ticker", "trading_date", F.explode("countries").alias("country"), "pos", "around")
+    days = listed.hint("merge").join(events, ["country", "trading_date"]).select("country", "company_ticker", "episodes", "pos", F.inline("around"))
     return days.select("*", F.inline("episodes")).select(
         "conflict_episode_id", "zero_episode", "country", "company_ticker", (F.col("day_pos") - F.col("pos")).alias("rel_day"), "trading_date", F.col("price").alias("company_price")
     )

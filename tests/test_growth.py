@@ -62,3 +62,13 @@ def test_cumulative_returns_need_no_row_for_each_day(spark):
     for name, (first, last) in returns.CAR_SPANS.items():
         assert abs(found[name] - sum(v for k, v in abnormal.items() if first <= k <= last)) < 1e-12
     assert found.days == len(abnormal)
+
+
+def test_event_windows_keep_the_rows_of_an_event_day_together(spark):
+    days = [DAY + dt.timedelta(k) for k in range(3)]
+    panel = spark.createDataFrame([(t, "US", d, 1.0) for t in "TU" for d in days], "company_ticker string, country string, trading_date date, company_price double")
+    aligned = spark.createDataFrame([(e, 0, "US", d) for e in "ab" for d in days], "conflict_episode_id string, zero_episode int, country string, start_trading_date date")
+    rows = returns.event_window_panel(aligned.repartition(5), panel, half_width=0).coalesce(1).collect()
+    seen = [r.trading_date for r in rows]
+    assert len(rows) == 12 and sum(a != b for a, b in zip(seen, seen[1:])) == 2
+    assert [r.conflict_episode_id for r in rows] == ["a", "b"] * 6
