@@ -177,10 +177,27 @@ class DeliveredStudy(Study):
         return self.delivered[name] if name in self.delivered else super().raw(name)
 
 
+class ReturnStudy(Study):
+    """A study of returns, whose panel holds no more than they take.
+
+    The companies' returns are not written: read back, they would have to be
+    brought together by company once more.
+    """
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        built = panel.build_price_panel(*map(self.raw, ("company_screen", "index_quotes", "quotes_domestic", "quotes_foreign")))
+        return self.keep(built.select("company_ticker", "trading_date", "country", "index_name", "company_price"), "panel")
+
+    @cached_property
+    def company_returns(self) -> DataFrame:
+        return returns.company_daily_returns(returns.by_company(self.panel.select("company_ticker", "trading_date", "company_price")))
+
+
 # Intermediates read twice by the abnormal-return jobs: the panel (returns,
-# fits, windows), the groups of episodes (fits, windows, results) and both
-# return series (model fits, abnormal returns).
-RETURN_INPUTS = ("panel", "onset_groups", "company_returns", "index_returns")
+# fits, windows), the groups of episodes (fits, windows, results) and the
+# index returns (model fits, abnormal returns).
+RETURN_INPUTS = ("panel", "onset_groups", "index_returns")
 
 
 def _study(spark: SparkSession, data_dir: str, job: str, reuse: Iterable[str] = ()) -> Study:
@@ -580,7 +597,7 @@ def event_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model intercept, slope and fit per ticker and event."""
-    return _study(spark, data_dir, "market_model_fit", reuse=RETURN_INPUTS).fits
+    return _study(spark, data_dir, "market_model_fit", RETURN_INPUTS).fits
 
 
 def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,29 +609,29 @@ def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame
 
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily abnormal returns around each event."""
-    return _study(spark, data_dir, "abnormal_returns", reuse=RETURN_INPUTS).abnormal
+    return ReturnStudy(spark, data_dir, "abnormal_returns", RETURN_INPUTS).abnormal
 
 
 def cumulative_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative abnormal returns over short windows per ticker and event."""
-    s = _study(spark, data_dir, "cumulative_abnormal_returns", reuse=RETURN_INPUTS)
+    s = ReturnStudy(spark, data_dir, "cumulative_abnormal_returns", RETURN_INPUTS)
     return returns.for_each_episode(s.group_cars, s.onset_groups)
 
 
 def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns of events with and without a prior news spike."""
-    s = _study(spark, data_dir, "car_by_news_spike", reuse=RETURN_INPUTS)
+    s = ReturnStudy(spark, data_dir, "car_by_news_spike", RETURN_INPUTS)
     return returns.car_by_news_spike(s.group_cars, s.onset_groups, news.unofficial_onsets(s.coverage))
 
 
 def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shares react when news coverage first spikes or only at the official onset."""
-    s = _study(spark, data_dir, "news_spike_vs_official_reaction", reuse=("episodes", "group_fits", *RETURN_INPUTS))
+    s = ReturnStudy(spark, data_dir, "news_spike_vs_official_reaction", ("episodes", *RETURN_INPUTS))
     onsets = news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles))
+    landings = returns.group_landings(s.onset_groups)
     return returns.news_spike_vs_official_reaction(
         s.group_panel,
-        s.group_cars,
-        s.group_fits,
+        returns.cumulative_abnormal_returns(s.group_fits, landings, s.panel, s.company_returns, s.index_returns, with_model=True),
         s.onset_groups,
         news.spike_onsets_aligned(onsets, s.markets, s.calendar),
         s.panel,
@@ -639,14 +656,14 @@ def pooled_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onset_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns around onsets with bootstrap intervals that resample onset days."""
-    s = _study(spark, data_dir, "onset_return_intervals", reuse=("episodes", *RETURN_INPUTS))
+    s = _study(spark, data_dir, "onset_return_intervals", ("episodes", *RETURN_INPUTS))
     cars = materialize(spark, s.group_cars, f"{s.run_dir}/cars")
     return intervals.onset_return_intervals(cars, s.episodes, s.onset_groups)
 
 
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
-    s = _study(spark, data_dir, "car_significance_by_conflict_type", reuse=("episodes", *RETURN_INPUTS))
+    s = _study(spark, data_dir, "car_significance_by_conflict_type", ("episodes", *RETURN_INPUTS))
     return returns.car_significance(s.group_cars, s.onset_groups, s.episodes)
 
 

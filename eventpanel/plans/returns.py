@@ -4,6 +4,9 @@ Per-series windows (one ticker or one index) hold at most one row per
 trading day of the span, so they stay small however many series there are.
 Date-range matches (estimation windows, event windows) are written as
 equi-joins on generated day or position keys rather than inequality joins.
+
+``by_company`` puts all that belongs to a ticker into one partition, where
+windows, groups and joins need no further shuffle.
 """
 
 from __future__ import annotations
@@ -17,10 +20,24 @@ from eventpanel.operators import broadcast_if_small
 
 # Most rows of a calendar-sized table (index returns, landings, episodes) that are sent to every task.
 MAX_BROADCAST_DAYS = 500_000
+# The same for news spikes, of which each market has its own for every onset day and multiplier.
+MAX_BROADCAST_SPIKES = 2_000_000
 # Columns of the cumulative returns, with the trading days that each one spans.
 CAR_SPANS = {"car_m1_p1": (-1, 1), "car_0_p5": (0, 5), "car_m10_p10": (-10, 10)}
 
 
+def by_company(df: DataFrame) -> DataFrame:
+    """``df`` with each ticker's rows in one partition, the same one for every table.
+
+    The number of partitions is given, so that adaptive execution leaves them
+    as they are.  Joins on a ticker and more columns then take both tables as
+    they lie, which Spark does only with the setting made here; without it,
+    the rows are the same, but shuffled again.
+    """
+    df.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "company_ticker")
+
+
 def _single_price_days(df: DataFrame, keys: list[str], price: str) -> DataFrame:
     """One row per series-day with exactly one distinct non-null price.
 
@@ -230,13 +247,14 @@ def market_model_fit(
     series, day = ["company_ticker", "index_name", "country"], "trading_date"
     event = ["conflict_episode_id", "zero_episode"]
     pairs = events.where(F.col("conflict_episode_id").isNotNull() & F.col("index_name").isNotNull()).select(*event, *series, day)
+    listed = broadcast_if_small(pairs.select(*series).distinct())
     both = (
         company_returns.select("company_ticker", day, F.col("company_return").alias("y"))
-        .join(broadcast_if_small(pairs.select(*series).distinct()), "company_ticker")
+        .join(listed, "company_ticker")
         .join(broadcast_if_small(index_returns.select("index_name", "country", day, F.col("index_return").alias("x")), MAX_BROADCAST_DAYS), ["index_name", "country", day])
         .where(F.col("y").isNotNull() & F.col("x").isNotNull())
     )
-    rows = pairs.unionByName(both, allowMissingColumns=True).repartition("company_ticker", "index_name")
+    rows = by_company(pairs.unionByName(both, allowMissingColumns=True))
     rows = rows.groupBy(*event, *series, day).agg(F.max("x").alias("x"), F.max("y").alias("y"))
     span = Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first_day, last_day)
     x, y = F.col("x"), F.col("y")
@@ -355,7 +373,7 @@ def _sums_around(panel: DataFrame, company_returns: DataFrame, index_returns: Da
     known = panel.where(F.col(ticker).isNotNull() & F.col(day).isNotNull())
     indices = known.where(F.col("index_name").isNotNull()).select(ticker, "index_name").distinct()
     series = indices.join(known.where(F.col("country").isNotNull()).select(ticker, "country").distinct(), ticker)
-    listed = known.groupBy(ticker, day).agg(F.collect_set("country").alias("countries"))
+    listed = by_company(known.select(ticker, day, "country")).groupBy(ticker, day).agg(F.collect_set("country").alias("countries"))
     rows = (
         listed.join(company_returns.select(ticker, day, F.col("company_return").alias("y")), [ticker, day], "left")
         .join(broadcast_if_small(series), ticker)
@@ -370,14 +388,15 @@ def _sums_around(panel: DataFrame, company_returns: DataFrame, index_returns: Da
 
 
 def cumulative_abnormal_returns(
-    fits: DataFrame, landings: DataFrame, panel: DataFrame, company_returns: DataFrame, index_returns: DataFrame
+    fits: DataFrame, landings: DataFrame, panel: DataFrame, company_returns: DataFrame, index_returns: DataFrame, with_model: bool = False
 ) -> DataFrame:
     """Sums of abnormal returns over days -1..1, 0..5 and -10..10 per company and event.
 
     The market model is a line, so the sum of abnormal returns follows from
-    the sums of both returns, and no row for each day is needed.
+    the sums of both returns, and no row for each day is needed.  Its
+    ``alpha`` and ``beta`` are returned ``with_model``.
     """
-    keys = ["conflict_episode_id", "zero_episode", "company_ticker", "index_name"]
+    keys, model = ["conflict_episode_id", "zero_episode", "company_ticker", "index_name"], ["alpha", "beta"] if with_model else []
     events = landings.select("conflict_episode_id", "zero_episode", "country", F.col("start_trading_date").alias("trading_date"))
     sums = _sums_around(panel, company_returns, index_returns, CAR_SPANS)
     landed = sums.join(broadcast_if_small(events, MAX_BROADCAST_DAYS), ["country", "trading_date"]).where("car_m10_p10.days > 0")
@@ -387,7 +406,7 @@ def cumulative_abnormal_returns(
         landed.select(*keys, *CAR_SPANS)
         .join(fits.select(*keys, "alpha", "beta"), keys)
         .groupBy(*keys)
-        .agg(*[sum_of(span).alias(span) for span in CAR_SPANS], total("car_m10_p10", "days").alias("days"))
+        .agg(*[sum_of(span).alias(span) for span in CAR_SPANS], total("car_m10_p10", "days").alias("days"), *[F.first(c).alias(c) for c in model])
     )
 
 
@@ -433,7 +452,8 @@ def car_by_news_spike(cars: DataFrame, groups: DataFrame, onsets: DataFrame, mul
         .distinct()
         .withColumn("__spiked", F.lit(True))
     )
-    counted = cars.join(group_classes(groups, spiked_ids, ["conflict_episode_id"]), "conflict_episode_id")
+    classes = group_classes(groups, spiked_ids, ["conflict_episode_id"])
+    counted = cars.join(broadcast_if_small(classes, MAX_BROADCAST_DAYS), "conflict_episode_id")
     n = F.col("episodes")
     mean = lambda c: F.sum(n * F.col(c)) / F.sum(F.when(F.col(c).isNotNull(), n))
     return (
@@ -445,7 +465,6 @@ def car_by_news_spike(cars: DataFrame, groups: DataFrame, onsets: DataFrame, mul
 def news_spike_vs_official_reaction(
     events: DataFrame,
     cars: DataFrame,
-    fits: DataFrame,
     groups: DataFrame,
     spikes: DataFrame,
     panel: DataFrame,
@@ -456,16 +475,15 @@ def news_spike_vs_official_reaction(
 
     Both sides span three days and use the market model of the official
     event.  A pair needs a spike before the event day on which the company
-    traded.  ``events``, ``cars`` and ``fits`` are those of whole ``groups``.
+    traded.  ``events`` and ``cars`` (with their models) are those of whole ``groups``.
     The returns around a day are summed once for all spikes of that day.
     """
     keys = ["conflict_episode_id", "company_ticker", "index_name"]
     official = (
-        events.where(F.col("index_name").isNotNull())
+        by_company(events.where(F.col("index_name").isNotNull()))
         .groupBy(*keys, "country")
         .agg(F.collect_set("trading_date").alias("event_days"))
-        .join(cars.where(F.col("car_m1_p1").isNotNull()).select(*keys, "car_m1_p1"), keys)
-        .join(fits.select(*keys, "alpha", "beta"), keys)
+        .join(cars.where(F.col("car_m1_p1").isNotNull()).select(*keys, "car_m1_p1", "alpha", "beta"), keys)
     )
     around = (
         _sums_around(panel, company_returns, index_returns, {"near": (-1, 1)})
@@ -480,7 +498,7 @@ def news_spike_vs_official_reaction(
     times = F.size(F.filter("event_days", lambda d: d > F.col("spike_date")))
     news_car = F.col("company_sum") - (F.col("days") * F.col("alpha") + F.col("beta") * F.col("index_sum"))
     pairs = (
-        official.join(counted, ["conflict_episode_id", "country"])
+        official.join(broadcast_if_small(counted, MAX_BROADCAST_SPIKES), ["conflict_episode_id", "country"])
         .withColumn("times", times)
         .where(F.col("times") > 0)
         .select("company_ticker", "index_name", "country", "spike_date", "multiplier", "episodes", "times", "alpha", "beta", "car_m1_p1")
@@ -558,7 +576,7 @@ def car_significance(cars: DataFrame, groups: DataFrame, episodes: DataFrame) ->
     classes = group_classes(groups, kinds, ["conflict_episode_id", "zero_episode"]).withColumn("__kind", F.explode(F.array(F.lit("all"), kind)))
     counted = classes.groupBy("conflict_episode_id", "__kind").agg(F.sum("episodes").alias("episodes"))
     stacked = ", ".join(f"'{label}', {col}" for label, col in CAR_WINDOWS)
-    long = cars.join(counted, "conflict_episode_id").selectExpr("__kind AS conflict_type", "episodes", f"stack({len(CAR_WINDOWS)}, {stacked}) AS (car_window, car)")
+    long = cars.join(broadcast_if_small(counted, MAX_BROADCAST_DAYS), "conflict_episode_id").selectExpr("__kind AS conflict_type", "episodes", f"stack({len(CAR_WINDOWS)}, {stacked}) AS (car_window, car)")
     t_stat = F.when((F.col("pairs") >= 2) & (F.col("sd") > 0), F.col("mean") / (F.col("sd") / F.sqrt(F.col("pairs").cast("double"))))
     return counted_statistics(long, ["car_window", "conflict_type"], "car").select(
         "car_window", "conflict_type", "pairs", F.col("mean").alias("mean_car"), F.col("sd").alias("sd_car"), t_stat.alias("t_stat")

@@ -72,3 +72,22 @@ def test_event_windows_keep_the_rows_of_an_event_day_together(spark):
     seen = [r.trading_date for r in rows]
     assert len(rows) == 12 and sum(a != b for a, b in zip(seen, seen[1:])) == 2
     assert [r.conflict_episode_id for r in rows] == ["a", "b"] * 6
+
+
+def test_a_companys_returns_and_models_are_joined_where_they_lie(spark):
+    days = [DAY + dt.timedelta(k) for k in range(60)]
+    rows = [(t, "I", "US", d, 1.0 + k * (7 + len(t)) % 11, 2.0 + k * 5 % 7) for t in ("T", "UU") for k, d in enumerate(days)]
+    panel = spark.createDataFrame(rows, "company_ticker string, index_name string, country string, trading_date date, company_price double, index_price double")
+    landings = spark.createDataFrame([("e", 0, "US", days[50])], "conflict_episode_id string, zero_episode int, country string, start_trading_date date")
+    events = panel.join(F.broadcast(landings.withColumnRenamed("start_trading_date", "trading_date")), ["country", "trading_date"])
+    company, index = returns.company_daily_returns(returns.by_company(panel)), returns.index_daily_returns(panel)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fits = returns.market_model_fit(events, company, index, last_day=-5)
+        cars = returns.cumulative_abnormal_returns(fits, landings, panel, company, index)
+        plan = cars._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "hashpartitioning(conflict_episode_id" not in plan
+        assert sorted(r.company_ticker for r in cars.collect()) == ["T", "UU"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
