@@ -663,7 +663,7 @@ def onset_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and t statistic of cumulative abnormal returns per window and conflict type."""
-    s = _study(spark, data_dir, "car_significance_by_conflict_type", ("episodes", *RETURN_INPUTS))
+    s = ReturnStudy(spark, data_dir, "car_significance_by_conflict_type", ("episodes", *RETURN_INPUTS))
     return returns.car_significance(s.group_cars, s.onset_groups, s.episodes)
 
 
