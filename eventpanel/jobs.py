@@ -597,7 +597,7 @@ def event_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model intercept, slope and fit per ticker and event."""
-    return _study(spark, data_dir, "market_model_fit", RETURN_INPUTS).fits
+    return ReturnStudy(spark, data_dir, "market_model_fit", RETURN_INPUTS).fits
 
 
 def panel_with_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
