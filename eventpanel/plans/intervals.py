@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpanel.plans.returns import group_classes
+from eventpanel.operators import broadcast_if_small
+from eventpanel.plans.returns import MAX_BROADCAST_DAYS, group_classes
 
 CAR_COLUMNS = ("car_m1_p1", "car_0_p5", "car_m10_p10")
 # Draws made by one row's task, and in all; with so many, the percentiles err by about a quarter of a percent.
@@ -32,7 +33,7 @@ def returns_by_onset_day(cars: DataFrame, episodes: DataFrame, groups: DataFrame
     if groups is None:
         counted = cars.join(onsets.withColumn("episodes", F.lit(1)), keys)
     else:
-        counted = cars.join(group_classes(groups, onsets, keys), "conflict_episode_id")
+        counted = cars.join(broadcast_if_small(group_classes(groups, onsets, keys), MAX_BROADCAST_DAYS), "conflict_episode_id")
     kinds = F.array_compact(F.array(F.lit("all"), F.when(F.col("kind") == 1, "international").when(F.col("kind") == 0, "internal")))
     windows = F.array(*[F.struct(F.lit(c).alias("car_window"), F.col(c).cast("decimal(30, 15)").alias("car")) for c in CAR_COLUMNS])
     rows = counted.select("day", "episodes", kinds.alias("kinds"), F.explode(windows).alias("w"))
@@ -48,9 +49,11 @@ def onset_return_intervals(
     """Mean cumulative abnormal return per conflict type and window, with its 95% interval.
 
     Each group has at most one row for each calendar day, so its days go to
-    every task that draws from them.  Draws are seeded by their number:
-    reruns on the same rows agree.
+    every task that draws from them.  The group's own figures go with them,
+    so that ``cars`` are worked out only once.  Draws are seeded by their
+    number: reruns on the same rows agree.
     """
+    figures = ["conflict_type", "car_window", "cars", "onset_days", "mean_car"]
     day = F.struct("day", F.col("total").cast("double").alias("total"), "cars")
     groups = (
         returns_by_onset_day(cars, episodes, groups)
@@ -72,18 +75,16 @@ def onset_return_intervals(
                 for k in range(len(means)):
                     drawn = rng.integers(0, len(totals), len(totals))
                     means[k] = totals[drawn].sum() / counts[drawn].sum()
-                yield pd.DataFrame({"conflict_type": row.conflict_type, "car_window": row.car_window, "mean": means})
+                yield pd.DataFrame({c: getattr(row, c) for c in figures} | {"mean": means})
 
     blocks = -(-draws // BLOCK_DRAWS)
     asked = groups.select(
-        "conflict_type",
-        "car_window",
+        *figures,
         F.col("days.total").alias("totals"),
         F.col("days.cars").alias("counts"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
-    means = asked.repartition("conflict_type", "car_window", "block").mapInPandas(draw, "conflict_type string, car_window string, mean double")
-    limits = means.groupBy("conflict_type", "car_window").agg(F.percentile("mean", F.array(F.lit(0.025), F.lit(0.975))).alias("limits"))
-    return groups.join(limits, ["conflict_type", "car_window"]).select(
-        "conflict_type", "car_window", "cars", "onset_days", "mean_car", F.col("limits")[0].alias("low"), F.col("limits")[1].alias("high")
-    )
+    schema = "conflict_type string, car_window string, cars long, onset_days long, mean_car double, mean double"
+    means = asked.repartition("conflict_type", "car_window", "block").mapInPandas(draw, schema)
+    limits = means.groupBy(*figures).agg(F.percentile("mean", F.array(F.lit(0.025), F.lit(0.975))).alias("limits"))
+    return limits.select(*figures, F.col("limits")[0].alias("low"), F.col("limits")[1].alias("high"))
