@@ -627,7 +627,7 @@ def car_by_news_spike(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_spike_vs_official_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shares react when news coverage first spikes or only at the official onset."""
     s = ReturnStudy(spark, data_dir, "news_spike_vs_official_reaction", ("episodes", *RETURN_INPUTS))
-    onsets = news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles))
+    onsets = materialize(spark, news.unofficial_onsets(news.build_news_coverage(s.episodes, s.counted_articles)), f"{s.run_dir}/onsets")
     landings = returns.group_landings(s.onset_groups)
     return returns.news_spike_vs_official_reaction(
         s.group_panel,
@@ -656,9 +656,8 @@ def pooled_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onset_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative abnormal returns around onsets with bootstrap intervals that resample onset days."""
-    s = _study(spark, data_dir, "onset_return_intervals", ("episodes", *RETURN_INPUTS))
-    cars = materialize(spark, s.group_cars, f"{s.run_dir}/cars")
-    return intervals.onset_return_intervals(cars, s.episodes, s.onset_groups)
+    s = ReturnStudy(spark, data_dir, "onset_return_intervals", ("episodes", *RETURN_INPUTS))
+    return intervals.onset_return_intervals(s.group_cars, s.episodes, s.onset_groups)
 
 
 def car_significance_by_conflict_type(spark: SparkSession, data_dir: str) -> DataFrame:
