@@ -133,6 +133,12 @@ class Study:
         """Episodes that share their onset days, and so their fits and returns."""
         return self.keep(returns.onset_groups(self.aligned, "conflict_episode_id", "zero_episode"), "onset_groups")
 
+    @cached_property
+    def episode_groups(self) -> DataFrame:
+        """The same for whole episode ids, whatever their zero rows."""
+        known = self.aligned.where(F.col("conflict_episode_id").isNotNull())
+        return self.keep(returns.onset_groups(known, "conflict_episode_id"), "episode_groups")
+
     @cached_property
     def group_panel(self) -> DataFrame:
         """Company-days on which a group of episodes lands."""
@@ -407,7 +413,8 @@ def overlapping_event_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confounded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of episodes whose event windows overlap for the same company."""
-    return align.confounded_events(_study(spark, data_dir, "confounded_events", reuse=("panel",)).event_windows)
+    s = _study(spark, data_dir, "confounded_events", reuse=("panel", "episode_groups"))
+    return align.confounded_events(returns.window_stretches(s.episode_groups, s.panel), s.episode_groups)
 
 
 def company_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ window partitions are bounded by each market's days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpanel.functions import split_parts
@@ -162,31 +162,36 @@ def company_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
-
-def confounded_events(windows: DataFrame, bin_days: int = 32) -> DataFrame:
+def confounded_events(stretches: DataFrame, groups: DataFrame, longest: int = 21) -> DataFrame:
     """Pairs of episodes whose event windows share days for the same company, each pair once.
 
-    ``windows`` has a row for each day of each window (``event_window_panel``).
-    A company's windows meet in bins of ``bin_days`` days, a few for each
-    window, instead of on every day; a pair counts in its first common bin.
+    ``stretches`` are the windows of ``groups`` of episodes with the same
+    onset days (``window_stretches``), each of at most ``longest`` days.
+    What two groups share is worked out once and only then repeated for
+    their episodes, so that a pair costs no more than its row.
     """
-    known = windows.where("conflict_episode_id is not null and trading_date is not null")
-    days = known.groupBy("company_ticker", "conflict_episode_id").agg(F.array_sort(F.collect_set("trading_date")).alias("days"))
-    bins = F.array_distinct(F.transform("days", lambda d: F.floor(F.unix_date(d) / bin_days)))
-    binned = days.withColumn("bins", bins).withColumn("bin", F.explode("bins"))
-    side = lambda n: binned.select(
-        "company_ticker", "bin", F.col("conflict_episode_id").alias(f"episode_{n}"), F.col("days").alias(f"days_{n}"), F.col("bins").alias(f"bins_{n}")
+    near = Window.partitionBy("company_ticker").orderBy("opens").rangeBetween(1 - longest, 0)
+    earlier = F.collect_list(F.struct(F.col("onsets").alias("onsets_1"), F.col("opens").alias("opens_1"), F.col("closes").alias("closes_1"), F.col("last_day").alias("last_day_1")))
+    met = (
+        stretches.withColumn("earlier", earlier.over(near))
+        .select("company_ticker", "onsets", "opens", "closes", "first_day", "last_day", F.inline("earlier"))
+        .where("closes_1 >= opens and (opens_1 < opens or onsets_1 <= onsets)")
+    )
+    shared = met.groupBy("company_ticker", F.least("onsets_1", "onsets").alias("group_1"), F.greatest("onsets_1", "onsets").alias("group_2")).agg(
+        F.sum(F.least("closes_1", "closes") - F.col("opens") + 1).alias("shared_days"),
+        F.min("first_day").alias("first_shared_day"),
+        F.max(F.least("last_day_1", "last_day")).alias("last_shared_day"),
     )
-    met = side(1).join(side(2), ["company_ticker", "bin"]).where("episode_1 < episode_2")
-    met = met.where(F.col("bin") == F.array_min(F.array_intersect("bins_1", "bins_2")))
-    shared = met.withColumn("shared", F.array_intersect("days_1", "days_2")).where(F.size("shared") > 0)
-    conflict = lambda n: F.substring_index(f"episode_{n}", "_", 1)
-    return shared.select(
+    listed = F.transform("members", lambda m: F.struct(m["conflict_episode_id"], F.substring_index(m["conflict_episode_id"], "_", 1)))
+    side = lambda n: broadcast_if_small(groups.select(F.col("onsets").alias(f"group_{n}"), listed.alias(f"members_{n}")))
+    both = shared.join(side(1), "group_1").join(side(2), "group_2")
+    pairs = both.select("*", F.inline("members_1").alias("a", "conflict_a")).select("*", F.inline("members_2").alias("b", "conflict_b"))
+    return pairs.where("group_1 < group_2 or a < b").select(
         "company_ticker",
-        "episode_1",
-        "episode_2",
-        F.size("shared").cast("long").alias("shared_days"),
-        F.array_min("shared").alias("first_shared_day"),
-        F.array_max("shared").alias("last_shared_day"),
-        (conflict(1) == conflict(2)).alias("same_conflict"),
+        F.least("a", "b").alias("episode_1"),
+        F.greatest("a", "b").alias("episode_2"),
+        "shared_days",
+        "first_shared_day",
+        "last_shared_day",
+        (F.col("conflict_a") == F.col("conflict_b")).alias("same_conflict"),
     )

@@ -228,6 +228,48 @@ def event_window_panel(aligned: DataFrame, panel: DataFrame, half_width: int = 1
     )
 
 
+def window_stretches(groups: DataFrame, panel: DataFrame, half_width: int = 10) -> DataFrame:
+    """The event windows of ``groups`` (``onset_groups``) for each ticker, as stretches of its trading days.
+
+    A stretch goes from the ticker's day number ``opens`` to ``closes``, at
+    most ``half_width`` days either side of a landing.  Where windows of one
+    group overlap, the later stretch starts after the earlier one, so a group
+    has each day once.
+    """
+    known = F.col("company_ticker").isNotNull() & F.col("trading_date").isNotNull()
+    days = by_company(panel.where(known).select("company_ticker", "trading_date", "country"))
+    days = days.groupBy("company_ticker", "trading_date").agg(F.collect_set("country").alias("countries"))
+    in_order = Window.partitionBy("company_ticker").orderBy("trading_date")
+    around = in_order.rowsBetween(-half_width, half_width)
+    windows = days.withColumn("pos", F.row_number().over(in_order)).select(
+        "*",
+        F.first("pos").over(around).alias("opens"),
+        F.last("pos").over(around).alias("closes"),
+        F.first("trading_date").over(around).alias("first_day"),
+        F.last("trading_date").over(around).alias("last_day"),
+        F.lead("trading_date", half_width + 1).over(in_order).alias("next_day"),
+    )
+    # Only now one row for each market: a day counts once in the windows.
+    windows = windows.withColumn("country", F.explode("countries")).drop("countries")
+    landings = group_landings(groups).select("country", F.col("start_trading_date").alias("trading_date"), F.col("conflict_episode_id").alias("onsets"))
+    hit = windows.join(broadcast_if_small(landings, MAX_BROADCAST_DAYS), ["country", "trading_date"])
+    own = Window.partitionBy("company_ticker", "onsets").orderBy("pos")
+    overlaps = F.col("closes_before") >= F.col("opens")
+    return (
+        hit.withColumn("closes_before", F.lag("closes").over(own))
+        .withColumn("day_after", F.lag("next_day").over(own))
+        .select(
+            "company_ticker",
+            "onsets",
+            F.when(overlaps, F.col("closes_before") + 1).otherwise(F.col("opens")).alias("opens"),
+            "closes",
+            F.when(overlaps, F.col("day_after")).otherwise(F.col("first_day")).alias("first_day"),
+            "last_day",
+        )
+        .where("opens <= closes")
+    )
+
+
 def market_model_fit(
     events: DataFrame,
     company_returns: DataFrame,

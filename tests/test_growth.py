@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
-from eventpanel.plans import news, returns
+from eventpanel.plans import align, news, returns
 from eventpanel.sources.schemas import NEWS_COVERAGE, PANEL_COLUMNS
 
 DAY = dt.date(2020, 6, 1)
@@ -91,3 +92,35 @@ def test_a_companys_returns_and_models_are_joined_where_they_lie(spark):
         assert sorted(r.company_ticker for r in cars.collect()) == ["T", "UU"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_confounded_events_share_the_windows_of_an_onset_day(spark):
+    """Windows are compared for each onset day, not for each episode, and every pair comes out as from whole windows."""
+    draw = random.Random(5)
+    days = [DAY + dt.timedelta(k) for k in range(90)]
+    listed = {("T", "US"): 0.6, ("T", "UK"): 0.3, ("V", "UK"): 0.7, ("W", "US"): 0.9}  # T trades in two markets
+    rows = [(t, c, d, 1.0) for (t, c), share in listed.items() for d in days if draw.random() < share]
+    panel = spark.createDataFrame(rows, "company_ticker string, country string, trading_date date, company_price double")
+    # Every third id has several onsets, so that its own windows overlap.
+    onsets = [(f"{k // 2}_{k % 2}", z, draw.choice(days[::6])) for k in range(36) for z in range(1 if k % 3 else 3)]
+    landings = {(c, d): min((x for _, m, x, _ in rows if m == c and x >= d), default=None) for c in ("US", "UK") for d in days}
+    aligned = spark.createDataFrame(
+        [(e, z, d, c, landings[c, d]) for e, z, d in onsets for c in ("US", "UK")],
+        "conflict_episode_id string, zero_episode int, start_date3 date, country string, start_trading_date date",
+    )
+
+    windows = {}
+    for r in returns.event_window_panel(aligned, panel).collect():
+        windows.setdefault((r.company_ticker, r.conflict_episode_id), set()).add(r.trading_date)
+    expected = [
+        (t, a, b, len(both), min(both), max(both), a.split("_")[0] == b.split("_")[0])
+        for (t, a), x in windows.items()
+        for (u, b), y in windows.items()
+        if t == u and a < b and (both := x & y)
+    ]
+    groups = returns.onset_groups(aligned, "conflict_episode_id").localCheckpoint()
+    stretches = returns.window_stretches(groups, panel)
+    assert sorted(map(tuple, align.confounded_events(stretches, groups).collect())) == sorted(expected)
+
+    copies = aligned.withColumn("conflict_episode_id", F.explode(F.array("conflict_episode_id", F.concat(F.lit("9"), "conflict_episode_id"))))
+    assert returns.window_stretches(returns.onset_groups(copies, "conflict_episode_id"), panel).count() == stretches.count()
