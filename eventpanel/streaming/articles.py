@@ -11,6 +11,8 @@ state is kept per key (use the RocksDB state store provider on a cluster).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,17 +123,27 @@ def start_article_upsert(deliveries: DataFrame, out_dir: str, checkpoint_dir: st
     )
 
 
-def current_article_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The merged table: per article, the delivery with the latest ``received_at``."""
-    changes = read_changes(spark, f"{out_dir}/changes", ARTICLE_CHANGE_SCHEMA)
-    return latest_per_key(changes, ["article_id"], ["received_at", "batch_id"]).select(*NEWS_ARTICLES.fieldNames())
+def current_article_table(spark: SparkSession, out_dir: str, *columns: str) -> DataFrame:
+    """The merged table: per article, the delivery with the latest ``received_at``.
+
+    With ``columns``, only these are read and shuffled beside ``article_id`` and ``received_at``.
+    """
+    kept = [c for c in NEWS_ARTICLES.fieldNames() if not columns or c in ("article_id", "received_at", *columns)]
+    changes = read_changes(spark, f"{out_dir}/changes", ARTICLE_CHANGE_SCHEMA).select(*kept, "batch_id")
+    return latest_per_key(changes, ["article_id"], ["received_at", "batch_id"])
 
 
-def run_article_upsert(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process every delivery now in ``source_dir`` and return the merged table."""
+def run_article_upsert(
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int | None = None, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Process every delivery now in ``source_dir`` and return the merged table, or some ``columns`` of it."""
     stream = read_article_stream(spark, source_dir, files_per_batch)
     _run(start_article_upsert(stream, out_dir, f"{out_dir}/_checkpoint"))
-    return current_article_table(spark, out_dir)
+    return current_article_table(spark, out_dir, *columns)
+
+
+# What bursts take of an article beside its id.
+BURST_COLUMNS = ("conflict_id", "published_at")
 
 
 def coverage_bursts(current: DataFrame, gap_hours: int = 48) -> DataFrame:

@@ -63,6 +63,22 @@ def test_daily_counts_and_upsert_survive_a_restart(spark):
     assert sorted(tuple(r) for r in current.collect()) == want_current
 
 
+def test_bursts_read_no_more_of_the_merged_table_than_they_take(spark, tmp_path):
+    # An article without an id, delivered twice, and one that loses its conflict, beside the made-up deliveries.
+    late = T0 + dt.timedelta(days=30)
+    rows = [*deliveries(), *((k, c, T0, late + dt.timedelta(hours=h), None, None, None, None) for k, c, h in ((None, 1, 0), (None, 2, 1), (1, None, 0)))]
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    os.makedirs(source)
+    write_files(spark, rows, source, 4)
+    current = articles.run_article_upsert(spark, source, out, files_per_batch=1, columns=articles.BURST_COLUMNS)
+    assert "headline" not in current._jdf.queryExecution().executedPlan().toString()
+    whole = articles.current_article_table(spark, out)
+    assert whole.columns == NEWS_ARTICLES.fieldNames()
+    assert sorted(current.collect(), key=str) == sorted(whole.select(current.columns).collect(), key=str)
+    want = articles.coverage_bursts(news.current_articles(spark.createDataFrame(rows, NEWS_ARTICLES)))
+    assert sorted(articles.coverage_bursts(current).collect()) == sorted(want.collect())
+
+
 def test_ontime_counts_set_late_deliveries_aside(spark):
     rows = deliveries()
     scratch = tempfile.mkdtemp(prefix="stream-test-")
